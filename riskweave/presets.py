@@ -48,7 +48,10 @@ TX_POPULARITY = [
 ]
 
 # Raw columns whose distinct count per user is a graph feature.
-OP_DISTINCT = [c for c in OP_COLUMNS if c not in ("ip2", "ip2_sub")]
+OP_DISTINCT = [
+    "day", "time", "mode", "success", "os", "version", "device1", "device2", "mac1",
+    "mac2", "ip1", "wifi", "geo_code", "ip1_sub", "device_code1", "device_code2", "device_code3",
+]
 TX_DISTINCT = list(TX_COLUMNS)
 
 # Low-cardinality category columns pivoted per user.

@@ -1,0 +1,17 @@
+"""Every job with reference SQL returns exactly the rows the SQL returns."""
+
+import pytest
+
+from riskweave.plans import jobs, sql
+from tests.compare import compare, duckdb_views
+
+
+@pytest.fixture(scope="module")
+def con(small_dir):
+    return duckdb_views(small_dir)
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_job_matches_reference_sql(spark, con, small_dir, name):
+    ok, msg = compare(getattr(jobs, name)(spark, small_dir), con, sql.load(name))
+    assert ok, msg

@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskweave.plans import jobs, sql
+from riskweave.plans import jobs, pipelines, sql
 from tests.compare import compare, duckdb_views
 
 
@@ -13,5 +13,6 @@ def con(small_dir):
 
 @pytest.mark.parametrize("name", sql.names())
 def test_job_matches_reference_sql(spark, con, small_dir, name):
-    ok, msg = compare(getattr(jobs, name)(spark, small_dir), con, sql.load(name))
+    job = getattr(jobs, name, None) or getattr(pipelines, name)
+    ok, msg = compare(job(spark, small_dir), con, sql.load(name))
     assert ok, msg

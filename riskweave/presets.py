@@ -111,3 +111,22 @@ OP_PAIRS = link_pairs(OP_BASE, CODES)
 TX_PAIRS = link_pairs(TX_BASE, CODES)
 TX_ACCOUNT_PAIRS = link_pairs([], [], TX_ACCOUNTS)
 TX_ALL_PAIRS = TX_PAIRS + TX_ACCOUNT_PAIRS
+
+# Behaviour model: one weighted boosted-tree classifier.
+BEHAVIOUR_GBT = {
+    "rounds": 400, "step": 0.05, "depth": 4, "min_leaf": 20, "feature_fraction": 0.8,
+    "row_fraction": 1.0, "seed": 2018,
+}
+# Weight of a tag-1 user in the behaviour model (tag-0 users weigh 1).
+POSITIVE_WEIGHT = 0.3
+# Rounds at which the behaviour model's training curve is reported.
+CURVE_EVERY = 20
+
+# Graph model: cross-validated boosted trees with early stopping.
+GRAPH_GBT = {
+    "step": 0.05, "depth": 7, "min_leaf": 5, "feature_fraction": 0.77, "row_fraction": 0.9, "seed": 1000,
+}
+GRAPH_MAX_ROUNDS = 5000
+GRAPH_PATIENCE = 30
+FOLDS = 5
+FOLD_SEED = 2018

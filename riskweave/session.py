@@ -30,6 +30,9 @@ def build_session(app_name: str = "riskweave", master: str | None = None,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if master and master.startswith("local"):
+        # One JVM holds the driver and every task; the default 1 GiB heap is too small for model fits.
+        conf["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

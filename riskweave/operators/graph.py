@@ -22,6 +22,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.partitioning import spread
+
 SPLIT, UID = "split", "uid"
 
 
@@ -37,7 +39,7 @@ def long_identifiers(events: DataFrame, columns: Sequence[str], keys: Sequence[s
     Values are cast to text; null values are dropped unless ``keep_nulls``.
     Repeated events stay repeated.
     """
-    out = events.select(*keys, _stack(columns))
+    out = spread(events.select(*keys, *[c for c in columns if c not in keys])).select(*keys, _stack(columns))
     return out if keep_nulls else out.where(F.col("value").isNotNull())
 
 
@@ -140,70 +142,87 @@ def canonical_pairs(pairs: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
     return out
 
 
-def pair_links(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Distinct ``(split, uid, ca, cb, x, y)``: values x of ca and y of cb on one event.
+def _directions(pairs: Sequence[tuple[str, str]]) -> list[tuple[str, str, int]]:
+    """Canonical pairs with the listed directions as bits: 1 for (ca, cb), 2 for (cb, ca)."""
+    wanted = set(pairs)
+    return [(a, b, (1 if (a, b) in wanted else 0) | (2 if (b, a) in wanted else 0))
+            for a, b in canonical_pairs(pairs)]
 
-    One row per unordered column pair (both directions share it); rows
-    where both values are null are dropped. Repeated events collapse here.
-    """
-    canon = canonical_pairs(pairs)
+
+def _pair_rows(events: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str]) -> DataFrame:
+    """``keys + (ca, cb, dir, x, y)`` for every event and canonical pair with a value."""
     arr = F.array(*[
-        F.struct(F.lit(a).alias("ca"), F.lit(b).alias("cb"),
+        F.struct(F.lit(a).alias("ca"), F.lit(b).alias("cb"), F.lit(d).alias("dir"),
                  F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y"))
-        for a, b in canon
+        for a, b, d in _directions(pairs)
     ])
-    return (
-        events.select(SPLIT, UID, F.inline(arr))
-        .where(F.col("x").isNotNull() | F.col("y").isNotNull())
-        .distinct()
-    )
+    used = sorted({c for a, b, _ in _directions(pairs) for c in (a, b)} - set(keys))
+    projected = spread(events.select(*keys, *used))
+    return projected.select(*keys, F.inline(arr)).where(F.col("x").isNotNull() | F.col("y").isNotNull())
 
 
-def _directed(links: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Both directions of each link row, kept only for the listed ordered pairs."""
-    wanted = F.array(*[F.lit(f"{a}\u0001{b}") for a, b in pairs])
+def pair_links(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Distinct ``(split, uid, ca, cb, dir, x, y)``: values x of ca and y of cb on one event.
+
+    One row per unordered column pair (both directions share it; ``dir``
+    says which are listed); rows where both values are null are dropped.
+    Repeated events collapse here.
+    """
+    return _pair_rows(events, pairs, (SPLIT, UID)).distinct()
+
+
+def _directed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each listed direction of canonical pair rows as (center, neighbor, value, other)."""
     both = F.array(
         F.struct(F.col("ca").alias("center"), F.col("cb").alias("neighbor"),
-                 F.col("x").alias("value"), F.col("y").alias("other")),
+                 F.col("x").alias("value"), F.col("y").alias("other"),
+                 ((F.col("dir").bitwiseAND(1)) != 0).alias("__keep")),
         F.struct(F.col("cb").alias("center"), F.col("ca").alias("neighbor"),
-                 F.col("y").alias("value"), F.col("x").alias("other")),
+                 F.col("y").alias("value"), F.col("x").alias("other"),
+                 ((F.col("dir").bitwiseAND(2)) != 0).alias("__keep")),
     )
     return (
-        links.select(SPLIT, UID, F.inline(both))
-        .where(F.col("value").isNotNull())
-        .where(F.array_contains(wanted, F.concat_ws("\u0001", "center", "neighbor")))
+        rows.select(*keys, F.inline(both))
+        .where(F.col("__keep") & F.col("value").isNotNull())
+        .drop("__keep")
     )
 
 
-def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataFrame | None = None) -> DataFrame:
+def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per split, ordered pair and non-null centre value: distinct non-null
-    neighbour values seen with it (0 when all are null)."""
-    links = links if links is not None else pair_links(events, pairs)
+    neighbour values seen with it (0 when all are null).
+
+    Value pairs are deduplicated per split without the user (map-side first),
+    so after directing them each (centre value, neighbour value) is one row
+    and a plain count of non-null neighbours is the distinct count.
+    """
+    values = _pair_rows(events, pairs, (SPLIT,)).distinct()
     return (
-        _directed(links, pairs)
+        _directed(values, (SPLIT,))
         .groupBy(SPLIT, "center", "neighbor", "value")
-        .agg(F.countDistinct("other").alias("fanout"))
+        .agg(F.count("other").alias("fanout"))
     )
 
 
 def _pair_users_canonical(links: DataFrame) -> DataFrame:
     both = links.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     # links is distinct on (split, uid, ca, cb, x, y), so rows are distinct users.
-    return both.groupBy(SPLIT, "ca", "cb", "x", "y").agg(F.count(F.lit(1)).alias("n_users"))
+    return both.groupBy(SPLIT, "ca", "cb", "dir", "x", "y").agg(F.count(F.lit(1)).alias("n_users"))
 
 
-def _orient(df: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str]) -> DataFrame:
+def _orient(df: DataFrame, keep: Sequence[str], value_cols: tuple[str, str] | None = None) -> DataFrame:
     """Rows keyed by canonical pair (ca, cb) turned into rows of each listed
-    ordered pair, (ca, cb) and/or (cb, ca), as ``center`` and ``neighbor``."""
-    wanted = F.array(*[F.lit(f"{a}\u0001{b}") for a, b in pairs])
-    both = F.array(
-        F.struct(F.col("ca").alias("center"), F.col("cb").alias("neighbor")),
-        F.struct(F.col("cb").alias("center"), F.col("ca").alias("neighbor")),
-    )
-    return (
-        df.select(*keep, F.inline(both))
-        .where(F.array_contains(wanted, F.concat_ws("\u0001", "center", "neighbor")))
-    )
+    ordered pair, as ``center`` and ``neighbor`` (with the values swapped to
+    match when ``value_cols`` names them)."""
+    def side(c: str, n: str, bit: int, x: str | None, y: str | None):
+        fields = [F.col(c).alias("center"), F.col(n).alias("neighbor")]
+        if value_cols:
+            fields += [F.col(x).alias("value_a"), F.col(y).alias("value_b")]
+        return F.struct(*fields, ((F.col("dir").bitwiseAND(bit)) != 0).alias("__keep"))
+
+    x, y = value_cols or (None, None)
+    both = F.array(side("ca", "cb", 1, x, y), side("cb", "ca", 2, y, x))
+    return df.select(*keep, F.inline(both)).where("__keep").drop("__keep")
 
 
 def pair_users(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataFrame | None = None) -> DataFrame:
@@ -211,26 +230,15 @@ def pair_users(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataF
     users with an event carrying both. Symmetric by construction."""
     links = links if links is not None else pair_links(events, pairs)
     canon = _pair_users_canonical(links)
-    both = F.array(
-        F.struct(F.col("ca").alias("center"), F.col("cb").alias("neighbor"),
-                 F.col("x").alias("value_a"), F.col("y").alias("value_b")),
-        F.struct(F.col("cb").alias("center"), F.col("ca").alias("neighbor"),
-                 F.col("y").alias("value_a"), F.col("x").alias("value_b")),
-    )
-    wanted = F.array(*[F.lit(f"{a}\u0001{b}") for a, b in pairs])
-    return (
-        canon.select(SPLIT, "n_users", F.inline(both))
-        .where(F.array_contains(wanted, F.concat_ws("\u0001", "center", "neighbor")))
-        .select(SPLIT, "center", "neighbor", "value_a", "value_b", "n_users")
+    return _orient(canon, [SPLIT, "n_users", "dir", "x", "y"], ("x", "y")).select(
+        SPLIT, "center", "neighbor", "value_a", "value_b", "n_users"
     )
 
 
-def user_fanout_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
-                       links: DataFrame | None = None) -> DataFrame:
+def user_fanout_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per split, user and ordered pair, over the user's distinct non-null centre
     values: sum, max and mean of their fan-outs; 0, -1, -1 when there are none."""
-    links = links if links is not None else pair_links(events, pairs)
-    fan = fanout(events, pairs, links)
+    fan = fanout(events, pairs)
     centres = sorted({a for a, _ in pairs})
     edges = long_identifiers(events, centres).select(SPLIT, UID, "attr", "value").distinct()
     linked = edges.join(
@@ -261,16 +269,16 @@ def user_pair_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
     links = links if links is not None else pair_links(events, pairs)
     both = links.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     canon = _pair_users_canonical(links)
-    linked = both.join(canon, [SPLIT, "ca", "cb", "x", "y"]).select(SPLIT, UID, "ca", "cb", "n_users")
-    present = _user_presence(events, canonical_pairs(pairs), ["ca", "cb"]).select(
-        SPLIT, UID, "ca", "cb", F.lit(None).cast("long").alias("n_users")
+    linked = both.join(canon, [SPLIT, "ca", "cb", "dir", "x", "y"]).select(SPLIT, UID, "ca", "cb", "dir", "n_users")
+    present = _user_presence(events, _directions(pairs), ["ca", "cb", "dir"]).select(
+        SPLIT, UID, "ca", "cb", "dir", F.lit(None).cast("long").alias("n_users")
     )
     summed = (
         linked.unionByName(present)
-        .groupBy(SPLIT, UID, "ca", "cb")
+        .groupBy(SPLIT, UID, "ca", "cb", "dir")
         .agg(F.coalesce(F.sum("n_users"), F.lit(0)).cast("long").alias("pair_users_sum"))
     )
-    return _orient(summed, pairs, [SPLIT, UID, "pair_users_sum"]).select(
+    return _orient(summed, [SPLIT, UID, "pair_users_sum", "dir"]).select(
         SPLIT, UID, "center", "neighbor", "pair_users_sum"
     )
 

@@ -73,7 +73,7 @@ def graph_features_long(events: DataFrame, log: str) -> DataFrame:
                       ["events_sum", "users_sum", "users_max", "users_mean"], f"{log}_")
     links = graph.pair_links(events, pairs)
     pair_name = F.concat(F.col("center"), F.lit("_"), F.col("neighbor"))
-    fan = _long_stats(graph.user_fanout_rollup(events, pairs, links), keys, pair_name,
+    fan = _long_stats(graph.user_fanout_rollup(events, pairs), keys, pair_name,
                       ["fan_sum", "fan_max", "fan_mean"], f"{log}_")
     pu = _long_stats(graph.user_pair_rollup(events, pairs, links), keys, pair_name,
                      ["pair_users_sum"], f"{log}_")

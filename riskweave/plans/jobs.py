@@ -71,7 +71,7 @@ def user_pair_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = T.tx_log(spark, data_dir)
     links = graph.pair_links(tx, P.TX_ACCOUNT_PAIRS)
-    fan = graph.user_fanout_rollup(tx, P.TX_ACCOUNT_PAIRS, links)
+    fan = graph.user_fanout_rollup(tx, P.TX_ACCOUNT_PAIRS)
     pu = graph.user_pair_rollup(tx, P.TX_ACCOUNT_PAIRS, links)
     return fan.join(pu, ["split", "uid", "center", "neighbor"]).select(
         "split", "uid", "center", "neighbor", "fan_sum", "fan_max", "fan_mean", "pair_users_sum"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions import columns as C
-from riskweave.functions.geohash import geohash_centre
+from riskweave.functions.geohash import with_coordinates
 
 
 def most_frequent_value(events: DataFrame, column: str, out: str = "value") -> DataFrame:
@@ -41,13 +41,10 @@ def with_flags(events: DataFrame, flags: Mapping[str, tuple[str, object]]) -> Da
 def enrich_events(events: DataFrame, placeholder_mac: DataFrame | str | None = None) -> DataFrame:
     """Add hour, day part, region, coordinates, brand, major version, system
     label and the placeholder-MAC flags to every row of the operation log."""
-    geo = geohash_centre("geo_code")
-    out = events.select(
+    out = with_coordinates(events).select(
         "*",
         C.event_hour("time").alias("hour"),
         C.geo_region("geo_code").alias("geo_region"),
-        geo.getField("latitude").alias("latitude"),
-        geo.getField("longitude").alias("longitude"),
         C.device_brand("device2").alias("brand"),
         C.major_version("version").alias("major_version"),
         C.category_text("os").alias("os_text"),

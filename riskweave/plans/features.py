@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riskweave import presets as P
 from riskweave.functions import columns as C
 from riskweave.operators import encode, enrich, graph, profile
+from riskweave.session import ensure_checkpoint_dir
 from riskweave.sources import tables as T
 
 UID, SPLIT = "uid", "split"
@@ -199,7 +200,9 @@ def behaviour_feature_table(op: DataFrame, tx: DataFrame, spine: DataFrame) -> D
     driver is bounded too; scoring a user with no events gives all zeros.
     """
     users = spine.select(UID).distinct()
-    long = behaviour_features_long(op, tx, users).join(users, UID, "left_semi")
+    # Computed once: the feature names are read from it and it is then pivoted.
+    ensure_checkpoint_dir(spine.sparkSession)
+    long = behaviour_features_long(op, tx, users).join(users, UID, "left_semi").checkpoint()
     names = sorted(r.feature for r in long.select("feature").distinct().collect())
     wide = _pivot(long, [UID], names)
     out = users.join(wide, UID, "left")
@@ -220,6 +223,8 @@ def categorical_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(_shared_topk_block(eop, P.OP_SHARED_TOPK, "op"))
         .unionByName(_shared_topk_block(etx, P.TX_SHARED_TOPK, "tx"))
     )
+    ensure_checkpoint_dir(spark)
+    long = long.checkpoint()
     names = sorted(r.feature for r in long.select("feature").distinct().collect())
     wide = _pivot(long, [UID], names)
     return wide.select(UID, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in names])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskweave import presets as P
 from riskweave.functions import columns as C
-from riskweave.functions.geohash import geohash_centre
+from riskweave.functions.geohash import with_coordinates
 from riskweave.operators import blend, encode, enrich, graph, metrics, profile
 from riskweave.sources import tables as T
 
@@ -142,11 +142,8 @@ def geo_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geolocate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = geohash_centre("geo_code")
-    return _op_rows(spark, data_dir).select(
-        "uid", "split", "day", "geo_code", g.getField("latitude").alias("latitude"),
-        g.getField("longitude").alias("longitude"),
-    )
+    located = with_coordinates(_op_rows(spark, data_dir).select("uid", "split", "day", "geo_code"))
+    return located.select("uid", "split", "day", "geo_code", "latitude", "longitude")
 
 
 def device_brand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.geohash import with_coordinates
 from riskweave.operators.graph import long_identifiers, popularity_long
+from riskweave.operators.partitioning import spread
 
 UID, SPLIT = "uid", "split"
 
@@ -32,9 +33,11 @@ def user_distinct_counts(events: DataFrame, columns: Sequence[str], prefix: str
     """Per split and user, exact distinct non-null values of each column.
 
     Many distinct aggregates in one ``agg`` become one expand-and-aggregate
-    plan; repeated rows change nothing.
+    plan, which multiplies rows by the column count, so the projected rows
+    are spread over all task slots first; repeated rows change nothing.
     """
-    return events.groupBy(SPLIT, UID).agg(*[F.countDistinct(c).alias(f"{prefix}{c}") for c in columns])
+    projected = spread(events.select(SPLIT, UID, *columns))
+    return projected.groupBy(SPLIT, UID).agg(*[F.countDistinct(c).alias(f"{prefix}{c}") for c in columns])
 
 
 def value_frequencies(events: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -57,9 +57,11 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _behaviour_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(labelled users with label, weight and features; users to score with features).
 
-    Both sets are assembled once per input and stored with their vectors.
+    Both sets are assembled once per input and stored with their vectors,
+    sorted by user: MLlib's row sampling follows the stored layout, so a fit
+    repeats for the same seed however the features were joined.
     """
-    key = _key(spark, data_dir, sets="behaviour", weight=P.POSITIVE_WEIGHT)
+    key = _key(spark, data_dir, sets="behaviour", weight=P.POSITIVE_WEIGHT, layout="sorted")
 
     def build_train() -> DataFrame:
         table = behaviour_features(spark, data_dir)
@@ -75,8 +77,8 @@ def _behaviour_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
         requested = T.score_requests(spark, data_dir).select(UID).distinct()
         return B.assemble(table.join(requested, UID), _feature_cols(table, (UID,)), [UID])
 
-    return (stored_table(spark, "behaviour_train_set", key, build_train),
-            stored_table(spark, "behaviour_score_set", key, build_to_score))
+    return (stored_table(spark, "behaviour_train_set", key, lambda: build_train().orderBy(UID)),
+            stored_table(spark, "behaviour_score_set", key, lambda: build_to_score().orderBy(UID)))
 
 
 def behaviour_model(spark: SparkSession, data_dir: str) -> GBTClassificationModel:
@@ -107,12 +109,16 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample weighted TPR after every 20 rounds: (round, weighted_tpr)."""
-    train, _ = _behaviour_sets(spark, data_dir)
-    model = behaviour_model(spark, data_dir)
-    rounds = list(range(P.CURVE_EVERY, len(model.trees) + 1, P.CURVE_EVERY))
-    staged = B.staged_scores(model, train.select(UID, TAG, B.FEATURES), rounds)
-    curve = metrics.weighted_tpr_of(staged, within=["round"])
-    return curve.select(F.col("round").cast("int").alias("round"), "weighted_tpr")
+    def build() -> DataFrame:
+        train, _ = _behaviour_sets(spark, data_dir)
+        model = behaviour_model(spark, data_dir)
+        rounds = list(range(P.CURVE_EVERY, len(model.trees) + 1, P.CURVE_EVERY))
+        staged = B.staged_scores(model, train.select(UID, TAG, B.FEATURES), rounds)
+        curve = metrics.weighted_tpr_of(staged, within=["round"])
+        return curve.select(F.col("round").cast("int").alias("round"), "weighted_tpr")
+
+    key = _key(spark, data_dir, curve="behaviour", every=P.CURVE_EVERY, weight=P.POSITIVE_WEIGHT, **P.BEHAVIOUR_GBT)
+    return stored_table(spark, "behaviour_training_curve", key, build)
 
 
 def behaviour_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +144,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _graph_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(labelled users with fold, label and train-split features; users to score with test-split features)."""
-    key = _key(spark, data_dir, sets="graph", folds=P.FOLDS, seed=P.FOLD_SEED)
+    key = _key(spark, data_dir, sets="graph", folds=P.FOLDS, seed=P.FOLD_SEED, layout="sorted")
 
     def build_train() -> DataFrame:
         table = graph_features(spark, data_dir)
@@ -153,12 +159,13 @@ def _graph_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
         return B.assemble(table.where(F.col("split") == P.TEST).join(requested, UID),
                           _feature_cols(table, ("split", UID)), [UID])
 
-    return (stored_table(spark, "graph_train_set", key, build_train),
-            stored_table(spark, "graph_score_set", key, build_to_score))
+    return (stored_table(spark, "graph_train_set", key, lambda: build_train().orderBy(UID)),
+            stored_table(spark, "graph_score_set", key, lambda: build_to_score().orderBy(UID)))
 
 
-def _fit_fold(spark: SparkSession, train: DataFrame, fold: int, path: str) -> dict:
-    """Fit one fold model with early stopping; save it and its loss curve."""
+def _fit_fold(spark: SparkSession, train: DataFrame, to_score: DataFrame, fold: int, path: str) -> None:
+    """Fit one fold model with early stopping; save it, its loss curve, and its
+    scores (cut at the kept round) of its held-out users and of the users to score."""
     fit_rows = train.where(F.col("fold") != fold)
     valid_rows = train.where(F.col("fold") == fold)
     gbt = B.classifier(rounds=P.GRAPH_MAX_ROUNDS, **P.GRAPH_GBT)
@@ -166,60 +173,43 @@ def _fit_fold(spark: SparkSession, train: DataFrame, fold: int, path: str) -> di
     train_loss = B.round_losses(model, fit_rows)[:stop]
     valid_loss = B.round_losses(model, valid_rows)[:stop]
     model.write().overwrite().save(f"{path}/model_{fold}")
+    # At most GRAPH_MAX_ROUNDS rows: one per computed round.
     rows = [(fold, r + 1, float(t), float(v), r + 1 == best) for r, (t, v) in enumerate(zip(train_loss, valid_loss))]
     curve = spark.createDataFrame(rows, "fold int, round int, train_logloss double, valid_logloss double, kept boolean")
     curve.write.mode("overwrite").parquet(f"{path}/curve_{fold}")
-    return {"fold": fold, "best": best}
+    for name, rows_ in (("oof", valid_rows.select(UID, TAG, B.FEATURES)), ("test", to_score)):
+        scored = B.staged_scores(model, rows_, [best]).drop("round").withColumn("fold", F.lit(fold).cast("int"))
+        scored.write.mode("overwrite").parquet(f"{path}/{name}_{fold}")
 
 
-def _fold_models(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """Folder of the five fitted fold models and their loss curves, fitted once per input."""
+def _fold_models(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the five fold models with their loss curves (``curves``), held-out
+    scores (``oof``) and scores of the users to score (``test``); built once per input."""
     key = _key(spark, data_dir, model="graph", folds=P.FOLDS, fold_seed=P.FOLD_SEED, max=P.GRAPH_MAX_ROUNDS,
-               patience=P.GRAPH_PATIENCE, **P.GRAPH_GBT)
+               patience=P.GRAPH_PATIENCE, layout="models-curves-scores", **P.GRAPH_GBT)
     path = store_path(spark, "graph_folds", key)
     if not exists(spark, f"{path}/curves/_SUCCESS"):
-        train, _ = _graph_sets(spark, data_dir)
+        train, to_score = _graph_sets(spark, data_dir)
         train = train.cache()
         with ThreadPoolExecutor(max_workers=P.FOLDS) as pool:
-            list(pool.map(lambda k: _fit_fold(spark, train, k, path), range(P.FOLDS)))
-        spark.read.parquet(*[f"{path}/curve_{k}" for k in range(P.FOLDS)]).write.mode("overwrite").parquet(
-            f"{path}/curves")
+            list(pool.map(lambda k: _fit_fold(spark, train, to_score, k, path), range(P.FOLDS)))
+        for name in ("oof", "test", "curves"):
+            part = "curve" if name == "curves" else name
+            spark.read.parquet(*[f"{path}/{part}_{k}" for k in range(P.FOLDS)]).write.mode("overwrite").parquet(
+                f"{path}/{name}")
         train.unpersist()
-    return path, spark.read.parquet(f"{path}/curves")
-
-
-def _kept_rounds(curves: DataFrame) -> dict[int, int]:
-    # One row per fold.
-    return {r.fold: r["round"] for r in curves.where("kept").select("fold", "round").collect()}
+    return path
 
 
 def best_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and computed round: train and held-out log-loss, and the kept round."""
-    _, curves = _fold_models(spark, data_dir)
+    curves = spark.read.parquet(f"{_fold_models(spark, data_dir)}/curves")
     return curves.select("fold", "round", "train_logloss", "valid_logloss", "kept")
 
 
-def _fold_scores(spark: SparkSession, data_dir: str, held_out: bool) -> DataFrame:
-    """Scores of each fold model cut at its kept round: its held-out users
-    (``held_out``) or every user to score. Columns of the scored set plus fold, score."""
-    path, curves = _fold_models(spark, data_dir)
-    kept = _kept_rounds(curves)
-    train, to_score = _graph_sets(spark, data_dir)
-    parts = []
-    for k in range(P.FOLDS):
-        model = GBTClassificationModel.load(f"{path}/model_{k}")
-        rows = train.where(F.col("fold") == k).select(UID, TAG, B.FEATURES) if held_out else to_score
-        scored = B.staged_scores(model, rows, [kept[k]]).drop("round")
-        parts.append(scored.withColumn("fold", F.lit(k).cast("int")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled user scored by the fold model that held it out: (uid, tag, fold, score)."""
-    return _fold_scores(spark, data_dir, held_out=True).select(UID, TAG, "fold", "score")
+    return spark.read.parquet(f"{_fold_models(spark, data_dir)}/oof").select(UID, TAG, "fold", "score")
 
 
 def fold_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +221,7 @@ def fold_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fold: kept round, users trained on and held out, held-out log-loss."""
-    _, curves = _fold_models(spark, data_dir)
+    curves = spark.read.parquet(f"{_fold_models(spark, data_dir)}/curves")
     folds = stratified_folds(spark, data_dir)
     total = folds.agg(F.count(F.lit(1)).alias("__all"))
     sizes = folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid")).crossJoin(F.broadcast(total))
@@ -246,7 +236,8 @@ def cross_validated_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user to score with the mean of the five fold models' probabilities: (uid, tag)."""
-    return _fold_scores(spark, data_dir, held_out=False).groupBy(UID).agg(F.avg("score").alias(TAG))
+    test = spark.read.parquet(f"{_fold_models(spark, data_dir)}/test")
+    return test.groupBy(UID).agg(F.avg("score").alias(TAG))
 
 
 def graph_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

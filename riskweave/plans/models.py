@@ -85,7 +85,7 @@ def behaviour_model(spark: SparkSession, data_dir: str) -> GBTClassificationMode
     """The weighted behaviour classifier, fitted once per input and saved."""
     params = dict(P.BEHAVIOUR_GBT)
     path = store_path(spark, "behaviour_model", _key(spark, data_dir, model="behaviour", **params,
-                                                     weight=P.POSITIVE_WEIGHT))
+                                                     weight=P.POSITIVE_WEIGHT, layout="sorted-sets"))
     if exists(spark, f"{path}/metadata/_SUCCESS"):
         return GBTClassificationModel.load(path)
     train, _ = _behaviour_sets(spark, data_dir)
@@ -117,7 +117,8 @@ def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         curve = metrics.weighted_tpr_of(staged, within=["round"])
         return curve.select(F.col("round").cast("int").alias("round"), "weighted_tpr")
 
-    key = _key(spark, data_dir, curve="behaviour", every=P.CURVE_EVERY, weight=P.POSITIVE_WEIGHT, **P.BEHAVIOUR_GBT)
+    key = _key(spark, data_dir, curve="behaviour", every=P.CURVE_EVERY, weight=P.POSITIVE_WEIGHT,
+               layout="sorted-sets", **P.BEHAVIOUR_GBT)
     return stored_table(spark, "behaviour_training_curve", key, build)
 
 
@@ -186,7 +187,7 @@ def _fold_models(spark: SparkSession, data_dir: str) -> str:
     """Folder of the five fold models with their loss curves (``curves``), held-out
     scores (``oof``) and scores of the users to score (``test``); built once per input."""
     key = _key(spark, data_dir, model="graph", folds=P.FOLDS, fold_seed=P.FOLD_SEED, max=P.GRAPH_MAX_ROUNDS,
-               patience=P.GRAPH_PATIENCE, layout="models-curves-scores", **P.GRAPH_GBT)
+               patience=P.GRAPH_PATIENCE, layout="sorted-sets-models-curves-scores", **P.GRAPH_GBT)
     path = store_path(spark, "graph_folds", key)
     if not exists(spark, f"{path}/curves/_SUCCESS"):
         train, to_score = _graph_sets(spark, data_dir)

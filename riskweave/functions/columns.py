@@ -77,7 +77,7 @@ def category_text(c: str | Column) -> Column:
 def equals_flag(c: str | Column, value) -> Column:
     """1 when the column equals ``value`` exactly, else 0 (null gives 0)."""
     v = value if isinstance(value, Column) else F.lit(value)
-    return _col(c).eqNullSafe(v).cast("int")
+    return F.coalesce(_col(c) == v, F.lit(False)).cast("int")
 
 
 def bucket_value(c: str | Column, vocabulary: list, other: str = "THE_OTHER") -> Column:

@@ -24,6 +24,17 @@ def most_frequent_value(events: DataFrame, column: str, out: str = "value") -> D
     )
 
 
+def placeholder_value(events: DataFrame, column: str):
+    """The most frequent non-null value of a column (ties to the smallest), as a
+    Python value; None for an all-null column.
+
+    One aggregated row reaches the driver; flags built from the literal keep
+    the event plans free of joins.
+    """
+    row = most_frequent_value(events, column).first()
+    return None if row is None else row[0]
+
+
 def with_flags(events: DataFrame, flags: Mapping[str, tuple[str, object]]) -> DataFrame:
     """Add 0/1 flags: ``{flag_name: (column, value)}``; ``value`` is a literal or a
     one-row DataFrame whose single column holds it. Nulls give 0."""

@@ -107,8 +107,8 @@ def graph_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- behaviour features ----------------------------------------------------------
 
 def _enriched_op(op: DataFrame) -> DataFrame:
-    mac = enrich.most_frequent_value(op, "mac1")
-    code3 = enrich.most_frequent_value(op, "device_code3")
+    mac = enrich.placeholder_value(op, "mac1")
+    code3 = enrich.placeholder_value(op, "device_code3")
     ev = op.withColumn("hour", C.event_hour("time")).withColumn("day_part", C.day_part("hour"))
     ev = ev.withColumn("brand", C.device_brand("device2"))
     return enrich.with_flags(ev, {"mac1_flag": ("mac1", mac), "mac2_flag": ("mac2", mac),
@@ -116,7 +116,7 @@ def _enriched_op(op: DataFrame) -> DataFrame:
 
 
 def _enriched_tx(tx: DataFrame, op: DataFrame) -> DataFrame:
-    mac = enrich.most_frequent_value(op, "mac1")
+    mac = enrich.placeholder_value(op, "mac1")
     ev = tx.withColumn("hour", C.event_hour("time")).withColumn("day_part", C.day_part("hour"))
     ev = ev.withColumn("brand", C.device_brand("device2"))
     return enrich.with_flags(ev, {"mac1_flag": ("mac1", mac), "bal_flag": ("bal", P.PLACEHOLDER_BALANCE)})

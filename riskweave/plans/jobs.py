@@ -162,8 +162,8 @@ def os_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentinel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     op = _op_rows(spark, data_dir)
-    mac = enrich.most_frequent_value(op, "mac1")
-    code3 = enrich.most_frequent_value(op, "device_code3")
+    mac = enrich.placeholder_value(op, "mac1")
+    code3 = enrich.placeholder_value(op, "device_code3")
     flagged = enrich.with_flags(op, {
         "mac1_flag": ("mac1", mac), "mac2_flag": ("mac2", mac), "device_code3_flag": ("device_code3", code3),
     })
@@ -171,7 +171,7 @@ def sentinel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_sentinel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    mac = enrich.most_frequent_value(_op_rows(spark, data_dir), "mac1")
+    mac = enrich.placeholder_value(_op_rows(spark, data_dir), "mac1")
     flagged = enrich.with_flags(T.tx_log(spark, data_dir), {
         "mac1_flag": ("mac1", mac), "bal_flag": ("bal", P.PLACEHOLDER_BALANCE),
     })
@@ -180,7 +180,7 @@ def payment_sentinel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     op = _op_rows(spark, data_dir)
-    out = enrich.enrich_events(op, enrich.most_frequent_value(op, "mac1"))
+    out = enrich.enrich_events(op, enrich.placeholder_value(op, "mac1"))
     return out.select(
         "uid", "split", "day", "hour", "day_part", "geo_region", "latitude", "longitude", "brand",
         "major_version", "os_text", "mac1_flag", "mac2_flag",

@@ -29,6 +29,11 @@ def build_session(app_name: str = "riskweave", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (seen user-value links) lives in RocksDB on local disk with changelog
+        # checkpoints, not on the JVM heap, so it can grow with the logs.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if master and master.startswith("local"):
         # One JVM holds the driver and every task; the default 1 GiB heap is too small for model fits.

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for checking them against another engine.
+"""Expected-result SQL of the jobs, for checking them against another engine.
 
 Each ``NAME.sql`` states in plain SQL (DuckDB dialect, over views named
 after the tables) what the job of the same name returns.

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL returns."""
+"""Every job with expected-result SQL returns exactly the rows the SQL returns."""
 
 import pytest
 
@@ -12,7 +12,7 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql(spark, con, small_dir, name):
+def test_job_matches_expected_sql(spark, con, small_dir, name):
     job = getattr(jobs, name, None) or getattr(pipelines, name)
     ok, msg = compare(job(spark, small_dir), con, sql.load(name))
     assert ok, msg

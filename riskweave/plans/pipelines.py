@@ -8,7 +8,6 @@ back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskweave import presets as P
 from riskweave.operators import blend

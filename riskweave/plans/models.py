@@ -28,7 +28,7 @@ from riskweave import presets as P
 from riskweave.operators import boosting as B
 from riskweave.operators import metrics
 from riskweave.plans import features
-from riskweave.plans.store import exists, fingerprint, store_path, stored_table
+from riskweave.plans.store import complete_run, fingerprint, new_run, store_path, stored_table
 from riskweave.session import job_dir
 from riskweave.sources import csv
 from riskweave.sources import tables as T
@@ -84,14 +84,14 @@ def _behaviour_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def behaviour_model(spark: SparkSession, data_dir: str) -> GBTClassificationModel:
     """The weighted behaviour classifier, fitted once per input and saved."""
     params = dict(P.BEHAVIOUR_GBT)
-    path = store_path(spark, "behaviour_model", _key(spark, data_dir, model="behaviour", **params,
+    base = store_path(spark, "behaviour_model", _key(spark, data_dir, model="behaviour", **params,
                                                      weight=P.POSITIVE_WEIGHT, layout="sorted-sets"))
-    if exists(spark, f"{path}/metadata/_SUCCESS"):
-        return GBTClassificationModel.load(path)
-    train, _ = _behaviour_sets(spark, data_dir)
-    model = B.classifier(**params, weighted=True).fit(train)
-    model.write().overwrite().save(path)
-    return GBTClassificationModel.load(path)
+    found = complete_run(spark, base, "metadata/_SUCCESS")
+    if found is None:
+        train, _ = _behaviour_sets(spark, data_dir)
+        found = new_run(base)
+        B.classifier(**params, weighted=True).fit(train).write().save(found)
+    return GBTClassificationModel.load(found)
 
 
 def train_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, report the training curve, and write the score file of the users to score."""
     out = job_dir(spark, "behaviour_model")
-    training_curve(spark, data_dir).write.mode("overwrite").parquet(f"{out}/training_curve")
+    training_curve(spark, data_dir).write.parquet(f"{out}/training_curve")
     csv.write_scores(score_users(spark, data_dir), f"{out}/scores")
     return csv.read_scores(spark, f"{out}/scores")
 
@@ -173,14 +173,14 @@ def _fit_fold(spark: SparkSession, train: DataFrame, to_score: DataFrame, fold:
     model, best, stop = B.fit_early_stopped(gbt, fit_rows, valid_rows, P.GRAPH_PATIENCE, P.GRAPH_MAX_ROUNDS)
     train_loss = B.round_losses(model, fit_rows)[:stop]
     valid_loss = B.round_losses(model, valid_rows)[:stop]
-    model.write().overwrite().save(f"{path}/model_{fold}")
+    model.write().save(f"{path}/model_{fold}")
     # At most GRAPH_MAX_ROUNDS rows: one per computed round.
     rows = [(fold, r + 1, float(t), float(v), r + 1 == best) for r, (t, v) in enumerate(zip(train_loss, valid_loss))]
     curve = spark.createDataFrame(rows, "fold int, round int, train_logloss double, valid_logloss double, kept boolean")
-    curve.write.mode("overwrite").parquet(f"{path}/curve_{fold}")
+    curve.write.parquet(f"{path}/curve_{fold}")
     for name, rows_ in (("oof", valid_rows.select(UID, TAG, B.FEATURES)), ("test", to_score)):
         scored = B.staged_scores(model, rows_, [best]).drop("round").withColumn("fold", F.lit(fold).cast("int"))
-        scored.write.mode("overwrite").parquet(f"{path}/{name}_{fold}")
+        scored.write.parquet(f"{path}/{name}_{fold}")
 
 
 def _fold_models(spark: SparkSession, data_dir: str) -> str:
@@ -188,18 +188,21 @@ def _fold_models(spark: SparkSession, data_dir: str) -> str:
     scores (``oof``) and scores of the users to score (``test``); built once per input."""
     key = _key(spark, data_dir, model="graph", folds=P.FOLDS, fold_seed=P.FOLD_SEED, max=P.GRAPH_MAX_ROUNDS,
                patience=P.GRAPH_PATIENCE, layout="sorted-sets-models-curves-scores", **P.GRAPH_GBT)
-    path = store_path(spark, "graph_folds", key)
-    if not exists(spark, f"{path}/curves/_SUCCESS"):
+    base = store_path(spark, "graph_folds", key)
+    found = complete_run(spark, base, "curves/_SUCCESS")
+    if found is None:
+        path = new_run(base)
         train, to_score = _graph_sets(spark, data_dir)
         train = train.cache()
         with ThreadPoolExecutor(max_workers=P.FOLDS) as pool:
             list(pool.map(lambda k: _fit_fold(spark, train, to_score, k, path), range(P.FOLDS)))
+        # The curves are written last: their marker says the run is complete.
         for name in ("oof", "test", "curves"):
             part = "curve" if name == "curves" else name
-            spark.read.parquet(*[f"{path}/{part}_{k}" for k in range(P.FOLDS)]).write.mode("overwrite").parquet(
-                f"{path}/{name}")
+            spark.read.parquet(*[f"{path}/{part}_{k}" for k in range(P.FOLDS)]).write.parquet(f"{path}/{name}")
         train.unpersist()
-    return path
+        found = path
+    return found
 
 
 def best_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,9 +249,9 @@ def graph_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and write the fold-average score file of the users to score."""
     out = job_dir(spark, "graph_model")
     oof = out_of_fold_scores(spark, data_dir)
-    oof.write.mode("overwrite").parquet(f"{out}/out_of_fold")
-    metrics.weighted_tpr_of(spark.read.parquet(f"{out}/out_of_fold"), score="score", label=TAG).write.mode(
-        "overwrite").parquet(f"{out}/out_of_fold_weighted_tpr")
-    fold_logloss(spark, data_dir).write.mode("overwrite").parquet(f"{out}/fold_logloss")
+    oof.write.parquet(f"{out}/out_of_fold")
+    metrics.weighted_tpr_of(spark.read.parquet(f"{out}/out_of_fold"), score="score", label=TAG).write.parquet(
+        f"{out}/out_of_fold_weighted_tpr")
+    fold_logloss(spark, data_dir).write.parquet(f"{out}/fold_logloss")
     csv.write_scores(fold_average_scores(spark, data_dir), f"{out}/scores")
     return csv.read_scores(spark, f"{out}/scores")

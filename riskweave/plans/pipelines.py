@@ -76,7 +76,7 @@ def blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = csv.scan_score_files(spark, f"{out}/scores").withColumnRenamed("tag", "score")
     wanted = scores.join(T.score_requests(spark, data_dir).select("uid"), "uid", "left_semi")
     paired = blend.join_model_scores(wanted)
-    blend.single_model_report(paired).write.mode("overwrite").json(f"{out}/missing_report")
+    blend.single_model_report(paired).write.json(f"{out}/missing_report")
     blended = blend.geometric_blend(blend.align_score_means(paired), out="tag")
     csv.write_scores(blended, f"{out}/blend")
     return csv.read_scores(spark, f"{out}/blend")

@@ -52,8 +52,8 @@ def ingest_log(spark: SparkSession, source: str, kind: str, table_dir: str, repo
     write it to ``table_dir`` partitioned by split; returns the written table."""
     raw = spark.read.schema(SCHEMAS[kind]).parquet(source)
     log = normalise_log(raw)
-    validation_report(log).write.mode("overwrite").parquet(report_dir)
-    log.write.mode("overwrite").partitionBy("split").parquet(table_dir)
+    validation_report(log).write.parquet(report_dir)
+    log.write.partitionBy("split").parquet(table_dir)
     return spark.read.parquet(table_dir).select(*log.columns)
 
 
@@ -78,7 +78,7 @@ def ingest_spines(spark: SparkSession, labelled: DataFrame, to_score: DataFrame,
                  F.lit(0).cast("long").alias("bad_tags"))
         )
     )
-    report.write.mode("overwrite").parquet(report_dir)
+    report.write.parquet(report_dir)
     users = (
         lab.select("uid", F.lit(True).alias("labelled"), F.lit(False).alias("to_score"), "tag")
         .unionByName(req.select("uid", F.lit(False).alias("labelled"), F.lit(True).alias("to_score"),
@@ -86,7 +86,7 @@ def ingest_spines(spark: SparkSession, labelled: DataFrame, to_score: DataFrame,
         .groupBy("uid")
         .agg(F.max("labelled").alias("labelled"), F.max("to_score").alias("to_score"), F.min("tag").alias("tag"))
     )
-    users.write.mode("overwrite").parquet(table_dir)
+    users.write.parquet(table_dir)
     return spark.read.parquet(table_dir)
 
 

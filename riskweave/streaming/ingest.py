@@ -10,6 +10,7 @@ is dropped for lateness, since ingestion keeps every row.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,28 @@ def read_ingested(spark: SparkSession, table_dir: str, kind: str) -> DataFrame:
 
 
 def _batch_sink(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/batch_id={batch_id}"
+    """A new folder for one attempt at one micro-batch's output."""
+    return f"{root}/{name}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def _complete_batches(spark: SparkSession, root: str) -> list[str]:
+    """One completed attempt folder per micro-batch (the first by name).
+
+    A batch replayed after a failure writes a new attempt with the same
+    rows; earlier attempts, finished or not, are left in place and read at
+    most once per batch.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[str, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        path = attempt.toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    return sorted(chosen.values())
 
 
 def stream_identifier_degree(spark: SparkSession, source: str, columns: list[str], state_dir: str,
@@ -69,19 +91,20 @@ def stream_identifier_degree(spark: SparkSession, source: str, columns: list[str
     Two queries share the source. One writes, per micro-batch, each value's
     new events; the other deduplicates (value, user) links in Spark's
     fault-tolerant state store and writes, per micro-batch, each value's
-    newly seen users. Each batch overwrites only its own ``batch_id``
-    folder, so a batch replayed after a failure replaces its earlier output.
+    newly seen users. Each attempt at a batch writes its own folder and
+    readers take one completed attempt per batch, so a batch replayed after
+    a failure is counted once.
     Returns both ``StreamingQuery`` objects.
     """
     long = long_identifiers(read_log_stream(spark, source, "op_log", max_files_per_trigger), columns)
 
     def write_events(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("split", "attr", "value").agg(F.count(F.lit(1)).alias("n_events"))
-         .write.mode("overwrite").parquet(_batch_sink(state_dir, "events", batch_id)))
+         .write.parquet(_batch_sink(state_dir, "events", batch_id)))
 
     def write_users(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("split", "attr", "value").agg(F.count(F.lit(1)).alias("n_users"))
-         .write.mode("overwrite").parquet(_batch_sink(state_dir, "users", batch_id)))
+         .write.parquet(_batch_sink(state_dir, "users", batch_id)))
 
     def start(df: DataFrame, fn, name: str):
         w = df.writeStream.foreachBatch(fn).option("checkpointLocation", f"{checkpoint_dir}/{name}")
@@ -95,9 +118,15 @@ def stream_identifier_degree(spark: SparkSession, source: str, columns: list[str
 
 def identifier_degree_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current running counts: per-batch deltas summed per split, column and value."""
-    ev = spark.read.parquet(f"{state_dir}/events").groupBy("split", "attr", "value").agg(
+    def deltas(name: str, col: str) -> DataFrame:
+        paths = _complete_batches(spark, f"{state_dir}/{name}")
+        if not paths:
+            return spark.createDataFrame([], f"split string, attr string, value string, {col} bigint")
+        return spark.read.parquet(*paths).select("split", "attr", "value", col)
+
+    ev = deltas("events", "n_events").groupBy("split", "attr", "value").agg(
         F.sum("n_events").cast("long").alias("n_events"))
-    us = spark.read.parquet(f"{state_dir}/users").groupBy("split", "attr", "value").agg(
+    us = deltas("users", "n_users").groupBy("split", "attr", "value").agg(
         F.sum("n_users").cast("long").alias("n_users"))
     return ev.join(us, ["split", "attr", "value"], "full").select(
         "split", "attr", "value",

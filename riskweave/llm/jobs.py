@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bpe, exact_copies, mixing, near_copies, quality, toxicity, url_filter
+from riskweave.llm import bpe, exact_copies, language_model, mixing, near_copies, quality, toxicity, url_filter
 from riskweave.llm.texts import ROW
 
 
@@ -59,3 +59,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(table(spark, data_dir, "pages"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, by word counts and by the recurrent model."""
+    return language_model.score_texts(table(spark, data_dir, "documents"))

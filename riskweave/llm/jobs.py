@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bpe, exact_copies, language_model, mixing, near_copies, quality, toxicity, url_filter
+from riskweave.llm import bpe, exact_copies, language_model, mixing, near_copies, quality, repeats, toxicity, url_filter
 from riskweave.llm.texts import ROW
 
 
@@ -64,3 +64,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document, by word counts and by the recurrent model."""
     return language_model.score_texts(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses if passages of 50 bytes stay only in the first document that has them."""
+    return repeats.removal_digests(table(spark, data_dir, "documents"))

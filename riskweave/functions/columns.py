@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ["NA", "null", "nan"]
 
 _HOUR_PATTERN = r"^([01][0-9]|2[0-3]):"
-_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
-VALID_GEOHASH = r"^[0-9b-hjkmnp-z]+$"
+VALID_GEOHASH = r"^[0-9b-hjkmnp-z]+\z"
 
 
 def valid_geohash(c: str | Column = "geo_code") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators.graph import long_identifiers
@@ -46,6 +46,12 @@ def topk_values(events: DataFrame, ks: Mapping[str, int]) -> DataFrame:
     return out.select("attr", "value", "n", "rank")
 
 
+def ranked_values(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every non-null value of each column with its rank by rows: (attr, value, n, rank)."""
+    rank = F.row_number().over(Window.partitionBy("attr").orderBy(*_order()))
+    return _value_counts(events, list(columns)).select("attr", "value", "n", rank.alias("rank"))
+
+
 def top_fraction_values(events: DataFrame, column: str, fraction: float = 0.2) -> DataFrame:
     """The floor(fraction x distinct values) most frequent values of a column.
 

@@ -3,7 +3,9 @@
 A bare ``Window.orderBy`` moves every row to one task. ``global_rank``
 instead range-partitions the rows on the full sort key (ties broken by the
 key column, so even one hot score value is split across tasks), numbers
-rows inside each range, and adds the counts of all earlier ranges. Those
+rows inside each range, and adds the counts of all earlier ranges. The ranged
+rows are checkpointed first: each plan that ranges them anew samples its own
+boundaries, and ranks would not fit the counts. Those
 per-range totals have one row per range and group, a size fixed by the
 number of ranges, so they are broadcast.
 """
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskweave.session import ensure_checkpoint_dir
+
 _B = "__range"
 
 
@@ -32,7 +36,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], within: Sequence[str] =
     ``order`` must be a total order (end it with a unique key).
     """
     n = _n_ranges(df, n_ranges)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in within], *order).withColumn(_B, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in within], *order).withColumn(_B, F.spark_partition_id()).checkpoint()
     w = Window.partitionBy(*within, _B).orderBy(*order)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local_rank", F.row_number().over(w))

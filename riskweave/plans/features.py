@@ -123,17 +123,11 @@ def _enriched_tx(tx: DataFrame, op: DataFrame) -> DataFrame:
 
 
 def _category_block(events: DataFrame, columns: Sequence[str], log: str) -> DataFrame:
-    """Category counts per user as features named by the value's frequency rank.
-
-    Each column keeps at most ``MAX_PIVOT_VALUES`` named values; the rest are
-    counted together in one overflow feature, so every row is counted.
-    """
+    """Category counts per user, one feature for every value, named by the value's frequency rank."""
     counts = profile.category_counts(events, columns)
-    vocab = encode.topk_values(events, {c: P.MAX_PIVOT_VALUES for c in columns})
-    ranked = counts.join(F.broadcast(vocab.select("attr", "value", "rank")), ["attr", "value"], "left")
-    slot = F.when(F.col("rank").isNotNull(), F.concat(F.lit("v"), F.col("rank").cast("string"))).otherwise(F.lit("rest"))
-    cat = ranked.groupBy(UID, "attr", slot.alias("slot")).agg(F.sum("n").alias("n")).select(
-        UID, F.concat(F.lit(f"{log}_cat_"), F.col("attr"), F.lit("_"), F.col("slot")).alias("feature"),
+    ranked = counts.join(encode.ranked_values(events, columns).select("attr", "value", "rank"), ["attr", "value"])
+    cat = ranked.select(
+        UID, F.concat(F.lit(f"{log}_cat_"), F.col("attr"), F.lit("_v"), F.col("rank").cast("string")).alias("feature"),
         F.col("n").cast("double").alias("value"))
     stats = _long_stats(profile.category_count_stats(counts), [UID], F.col("attr"),
                         ["mean_n", "std_n", "max_n", "min_n", "median_n", "range_n"], f"{log}_catstat_")
@@ -195,9 +189,9 @@ def behaviour_features_long(op: DataFrame, tx: DataFrame, spine: DataFrame) -> D
 def behaviour_feature_table(op: DataFrame, tx: DataFrame, spine: DataFrame) -> DataFrame:
     """One row per spine user with every behaviour feature; missing values are 0.
 
-    The feature names come from the data (category values, vocabularies),
-    each bounded by its vocabulary size, so the name list read back to the
-    driver is bounded too; scoring a user with no events gives all zeros.
+    The feature names come from the data (category values, vocabularies).
+    The list read back to the driver has one name per column of the result;
+    scoring a user with no events gives all zeros.
     """
     users = spine.select(UID).distinct()
     # Computed once: the feature names are read from it and it is then pivoted.

@@ -15,6 +15,7 @@ from riskweave import presets as P
 from riskweave.functions import columns as C
 from riskweave.functions.geohash import with_coordinates
 from riskweave.operators import blend, encode, enrich, graph, metrics, profile
+from riskweave.session import job_dir
 from riskweave.sources import tables as T
 
 
@@ -382,7 +383,10 @@ def _requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blend.join_model_scores(T.model_scores(spark, data_dir))
+    """Both models' scores side by side; users that only one model scored are counted in a report."""
+    paired = blend.join_model_scores(T.model_scores(spark, data_dir))
+    blend.single_model_report(paired).write.json(f"{job_dir(spark, 'model_scores')}/missing_report")
+    return paired
 
 
 def align_score_means(spark: SparkSession, data_dir: str) -> DataFrame:

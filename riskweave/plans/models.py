@@ -173,59 +173,68 @@ def _fit_fold(spark: SparkSession, train: DataFrame, to_score: DataFrame, fold:
     model, best, stop = B.fit_early_stopped(gbt, fit_rows, valid_rows, P.GRAPH_PATIENCE, P.GRAPH_MAX_ROUNDS)
     train_loss = B.round_losses(model, fit_rows)[:stop]
     valid_loss = B.round_losses(model, valid_rows)[:stop]
-    model.write().save(f"{path}/model_{fold}")
+    model.write().save(f"{path}/model")
     # At most GRAPH_MAX_ROUNDS rows: one per computed round.
     rows = [(fold, r + 1, float(t), float(v), r + 1 == best) for r, (t, v) in enumerate(zip(train_loss, valid_loss))]
     curve = spark.createDataFrame(rows, "fold int, round int, train_logloss double, valid_logloss double, kept boolean")
-    curve.write.parquet(f"{path}/curve_{fold}")
+    curve.write.parquet(f"{path}/curve")
     for name, rows_ in (("oof", valid_rows.select(UID, TAG, B.FEATURES)), ("test", to_score)):
         scored = B.staged_scores(model, rows_, [best]).drop("round").withColumn("fold", F.lit(fold).cast("int"))
-        scored.write.parquet(f"{path}/{name}_{fold}")
+        scored.write.parquet(f"{path}/{name}")
 
 
-def _fold_models(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the five fold models with their loss curves (``curves``), held-out
-    scores (``oof``) and scores of the users to score (``test``); built once per input."""
+def _fold_models(spark: SparkSession, data_dir: str) -> list[str]:
+    """Folders of the five fold models, each with its loss curve (``curve``), held-out scores
+    (``oof``) and scores of the users to score (``test``). Each is built once per input, so a
+    run that is cut short leaves its finished folds to the next."""
     key = _key(spark, data_dir, model="graph", folds=P.FOLDS, fold_seed=P.FOLD_SEED, max=P.GRAPH_MAX_ROUNDS,
                patience=P.GRAPH_PATIENCE, layout="sorted-sets-models-curves-scores", **P.GRAPH_GBT)
-    base = store_path(spark, "graph_folds", key)
-    found = complete_run(spark, base, "curves/_SUCCESS")
-    if found is None:
-        path = new_run(base)
+    bases = [store_path(spark, f"graph_fold_{k}", key) for k in range(P.FOLDS)]
+    # The scores of the users to score are written last: their marker says the fold is complete.
+    found = [complete_run(spark, base, "test/_SUCCESS") for base in bases]
+    missing = [k for k, path in enumerate(found) if path is None]
+    if missing:
         train, to_score = _graph_sets(spark, data_dir)
         train = train.cache()
+        for k in missing:
+            found[k] = new_run(bases[k])
         with ThreadPoolExecutor(max_workers=P.FOLDS) as pool:
-            list(pool.map(lambda k: _fit_fold(spark, train, to_score, k, path), range(P.FOLDS)))
-        # The curves are written last: their marker says the run is complete.
-        for name in ("oof", "test", "curves"):
-            part = "curve" if name == "curves" else name
-            spark.read.parquet(*[f"{path}/{part}_{k}" for k in range(P.FOLDS)]).write.parquet(f"{path}/{name}")
+            list(pool.map(lambda k: _fit_fold(spark, train, to_score, k, found[k]), missing))
         train.unpersist()
-        found = path
     return found
 
 
+def _of_folds(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
+    return spark.read.parquet(*[f"{path}/{part}" for path in _fold_models(spark, data_dir)])
+
+
 def best_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and computed round: train and held-out log-loss, and the kept round."""
-    curves = spark.read.parquet(f"{_fold_models(spark, data_dir)}/curves")
+    curves = _of_folds(spark, data_dir, "curve")
     return curves.select("fold", "round", "train_logloss", "valid_logloss", "kept")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled user scored by the fold model that held it out: (uid, tag, fold, score)."""
-    return spark.read.parquet(f"{_fold_models(spark, data_dir)}/oof").select(UID, TAG, "fold", "score")
+    """Each labelled user scored by the fold model that held it out: (uid, tag, fold, score).
+
+    The weighted TPR of these scores is written as a report.
+    """
+    scores = _of_folds(spark, data_dir, "oof").select(UID, TAG, "fold", "score")
+    report = metrics.weighted_tpr_of(scores, score="score", label=TAG)
+    report.write.parquet(f"{job_dir(spark, 'out_of_fold')}/weighted_tpr")
+    return scores
 
 
 def fold_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out binary log-loss of each fold's kept model: (fold, logloss)."""
-    oof = out_of_fold_scores(spark, data_dir)
+    oof = _of_folds(spark, data_dir, "oof")
     return metrics.binary_logloss(oof, "score", TAG, within=["fold"]).select(
         F.col("fold").cast("int").alias("fold"), "logloss")
 
 
 def cross_validated_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fold: kept round, users trained on and held out, held-out log-loss."""
-    curves = spark.read.parquet(f"{_fold_models(spark, data_dir)}/curves")
+    curves = _of_folds(spark, data_dir, "curve")
     folds = stratified_folds(spark, data_dir)
     total = folds.agg(F.count(F.lit(1)).alias("__all"))
     sizes = folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid")).crossJoin(F.broadcast(total))
@@ -239,9 +248,10 @@ def cross_validated_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user to score with the mean of the five fold models' probabilities: (uid, tag)."""
-    test = spark.read.parquet(f"{_fold_models(spark, data_dir)}/test")
-    return test.groupBy(UID).agg(F.avg("score").alias(TAG))
+    """Every user to score with the mean of the five fold models' probabilities, as a score file (uid, tag)."""
+    out = f"{job_dir(spark, 'fold_average')}/scores"
+    csv.write_scores(_of_folds(spark, data_dir, "test").groupBy(UID).agg(F.avg("score").alias(TAG)), out)
+    return csv.read_scores(spark, out)
 
 
 def graph_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,5 +263,6 @@ def graph_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics.weighted_tpr_of(spark.read.parquet(f"{out}/out_of_fold"), score="score", label=TAG).write.parquet(
         f"{out}/out_of_fold_weighted_tpr")
     fold_logloss(spark, data_dir).write.parquet(f"{out}/fold_logloss")
-    csv.write_scores(fold_average_scores(spark, data_dir), f"{out}/scores")
+    scores = fold_average_scores(spark, data_dir)
+    csv.write_scores(scores, f"{out}/scores")
     return csv.read_scores(spark, f"{out}/scores")

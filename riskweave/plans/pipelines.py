@@ -8,11 +8,14 @@ back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskweave import presets as P
 from riskweave.operators import blend
 from riskweave.session import job_dir
 from riskweave.sources import csv, ingest, tables as T
+from riskweave.sources.schemas import OP_LOG_SCHEMA, TX_LOG_SCHEMA
 from riskweave.streaming import ingest as stream
 
 
@@ -56,7 +59,21 @@ def streaming_identifier_degree(spark: SparkSession, data_dir: str) -> DataFrame
         for q in stream.stream_identifier_degree(spark, T.table_path(data_dir, "op_log"), P.OP_IDENTIFIERS,
                                                  f"{out}/state", f"{out}/checkpoint"):
             q.awaitTermination()
-    return stream.identifier_degree_table(spark, f"{out}/state")
+    stream.identifier_degree_table(spark, f"{out}/state").write.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
+
+
+def scan_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logs' rows from raw CSV exports, by column name and with declared types, whatever order a file has."""
+    exports = spark.read.parquet(f"{data_dir}/log_exports.parquet")
+    out = f"{job_dir(spark, 'exports')}/files"
+    csv.write_export_files(exports, out)
+    header = F.substring_index("content", "\n", 1)
+    layouts = exports.select("log", F.md5(header), header).distinct().collect()  # one row per column order in use
+    own = {f.name for f in OP_LOG_SCHEMA.fields}
+    schema = StructType([*(f for f in OP_LOG_SCHEMA.fields if f.name != "recv_ts"), *(f for f in OP_LOG_SCHEMA.fields if f.name == "recv_ts"),
+                         *(f for f in TX_LOG_SCHEMA.fields if f.name not in own)])
+    return csv.scan_exports(spark, out, [tuple(r) for r in layouts], schema)
 
 
 def scan_score_files(spark: SparkSession, data_dir: str) -> DataFrame:

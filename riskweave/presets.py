@@ -76,10 +76,6 @@ TPR_TARGETS = [(0.001, 0.4), (0.005, 0.3), (0.01, 0.3)]
 # Blend exponents of the behaviour and the graph score; they are not normalised.
 BLEND_EXPONENTS = (0.4, 0.5)
 
-# Upper bound of explicit pivot values per category column; rarer values
-# are counted together in one overflow column, so no row is lost.
-MAX_PIVOT_VALUES = 256
-
 
 def link_pairs(base: list[str], codes: list[str], accounts: list[str] | None = None) -> list[tuple[str, str]]:
     """Ordered (centre, neighbour) column pairs of the link graph.

@@ -27,8 +27,8 @@ from riskweave.llm.texts import map_batches
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Merged pieces that a Python worker remembers, and their greatest length in characters.
-REMEMBERED_PIECES = 1_000_000
+#: Merged words and pieces that a Python worker remembers of each kind, and their greatest length in characters.
+REMEMBERED_PIECES = 300_000
 REMEMBERED_LENGTH = 40
 
 

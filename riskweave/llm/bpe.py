@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 from math import isqrt
 
 import numpy as np
@@ -28,7 +28,7 @@ from riskweave.llm.texts import map_batches
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Merged words and pieces that a Python worker remembers of each kind, and their greatest length in characters.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 40
 
 
@@ -70,19 +70,19 @@ class RankQueue:
 
 
 class Encoder(dict):
-    """Token ids of words with a space before them; as a dictionary it holds those met lately."""
+    """Token ids (32-bit, as bytes) of words with a space before them; as a dictionary it holds those met lately."""
 
     def __init__(self, rank_file: bytes, pattern: str):
         super().__init__()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.queue = RankQueue(max(self.ranks.values()) + 1)
         self.pieces = regex.compile(pattern).findall
-        self.merged: dict[str, tuple[int, ...]] = {}
+        self.merged: dict[str, bytes] = {}
         self.tokens: list[bytes] = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         ids = self.split(" " + word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_PIECES:
@@ -90,8 +90,8 @@ class Encoder(dict):
             self[word] = ids
         return ids
 
-    def split(self, text: str) -> tuple[int, ...]:
-        ids: list[int] = []
+    def split(self, text: str) -> bytes:
+        ids = []
         for piece in self.pieces(text):
             known = self.merged.get(piece)
             if known is None:
@@ -100,13 +100,13 @@ class Encoder(dict):
                     if len(self.merged) >= REMEMBERED_PIECES:
                         self.merged.clear()
                     self.merged[piece] = known
-            ids += known
-        return tuple(ids)
+            ids.append(known)
+        return b"".join(ids)
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> bytes:
         ranks, queue = self.ranks, self.queue
         if piece in ranks:
-            return (ranks[piece],)
+            return array("i", (ranks[piece],)).tobytes()
         n, rank_of, push, pop = len(piece), ranks.get, queue.push, queue.pop
         # A symbol is named by the position where it starts.
         end, before = list(range(1, n + 1)), list(range(-1, n))
@@ -137,12 +137,12 @@ class Encoder(dict):
         while i < n:
             ids.append(ranks[piece[i : end[i]]])
             i = end[i]
-        return tuple(ids)
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Splitting at a space before a visible character first never cuts a piece of the pattern."""
         first, *words = text.split(" ") if self.plain(text) else self.spaces.split(text)
-        return np.fromiter(chain(self.split(first), chain.from_iterable(map(self.__getitem__, words))), np.int32)
+        return np.frombuffer(b"".join([self.split(first), *map(self.__getitem__, words)]), np.int32)
 
     #: A space before a visible character, and what to find if other spaces are there too.
     spaces = re.compile(r" (?=\S)")

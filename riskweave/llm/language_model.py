@@ -50,10 +50,17 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary(dict):
-    """Numbers of words: own numbers for the most frequent, the class of their ending for the rest."""
+    """Numbers of words: own numbers for the most frequent, the class of their ending for the rest.
 
-    def __init__(self, frequent: list[bytes]):
-        super().__init__((word, i) for i, word in enumerate([END, *(w for w in frequent if w != END)][: recurrent.FREQUENT]))
+    It holds all words that it is made of, most frequent first, and finds the classes of others.
+    """
+
+    def __init__(self, common: list[bytes]):
+        super().__init__()
+        words = [END, *(word for word in common if word != END)]
+        self.own = words[: recurrent.FREQUENT]
+        self.update((word, i) for i, word in enumerate(self.own))
+        self.update((word, self.__missing__(word)) for word in words[recurrent.FREQUENT :])
 
     def __missing__(self, word: bytes) -> int:
         return recurrent.FREQUENT + zlib.crc32(word[-2:]) % recurrent.ENDING_CLASSES
@@ -123,14 +130,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     common = {bytes(r.word): r["count"] for r in counts.orderBy(F.col("count").desc(), "word").limit(COMMON_WORDS).collect()}
     vocabulary = Vocabulary(list(common))
-    own = [word for word in vocabulary if word != END]
     ending = F.crc32(F.substring("word", -2, 2)) % recurrent.ENDING_CLASSES
-    frequent = counts.sparkSession.createDataFrame([(bytearray(word),) for word in vocabulary], "word binary")
+    frequent = counts.sparkSession.createDataFrame([(bytearray(word),) for word in vocabulary.own], "word binary")
     classes = np.zeros((2, recurrent.ENDING_CLASSES))
     for r in counts.join(F.broadcast(frequent), "word", "left_anti").groupBy(ending.alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect():
         classes[:, r.ending] = r.n, r.v
     known = np.zeros(recurrent.FREQUENT + recurrent.ENDING_CLASSES)
-    known[: len(own) + 1] = [common.get(END, 0), *(common[word] for word in own)]
+    known[: len(vocabulary.own)] = [common.get(word, 0) for word in vocabulary.own]
     known[recurrent.FREQUENT :] = classes[0]
 
     weights = recurrent.initial(known)

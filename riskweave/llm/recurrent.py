@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CLASS_WORDS, ENDING_CLASSES = 64, 32
+CLASS_WORDS, ENDING_CLASSES = 32, 32
 FREQUENT_CLASSES = 32
 FREQUENT = CLASS_WORDS * FREQUENT_CLASSES
 CLASSES = FREQUENT_CLASSES + ENDING_CLASSES
-EMBEDDED, HIDDEN = 12, 16
+EMBEDDED, HIDDEN = 8, 12
 SHAPES = {
     "embedding": (FREQUENT + ENDING_CLASSES, EMBEDDED), "into": (EMBEDDED, 3 * HIDDEN), "gate_bias": (3 * HIDDEN,),
     "again": (HIDDEN, 3 * HIDDEN), "to_class": (HIDDEN, CLASSES), "class_bias": (CLASSES,),
@@ -78,30 +78,30 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def predict(w: Weights, states: np.ndarray, words: np.ndarray, step: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each word after its state. With ``step``, gradients are added there and that of the states is returned."""
-    frequent = words < FREQUENT
-    classes = np.where(frequent, words // CLASS_WORDS, words - FREQUENT + FREQUENT_CLASSES)
-    rows = np.arange(len(words))
+    classes = np.where(words < FREQUENT, words // CLASS_WORDS, words - FREQUENT + FREQUENT_CLASSES)
+    order = np.argsort(classes.astype(np.int16), kind="stable")
+    classes, states, place, rows = classes[order], states[order], words[order] % CLASS_WORDS, np.arange(len(words))
     share = softmax(states @ w.to_class + w.class_bias)
-    found, back = np.log(share[rows, classes] + 1e-30), None
+    found, back = share[rows, classes], None
     if step:
         share[rows, classes] -= 1
         step.to_class += states.T @ share
         step.class_bias += np.ones(len(share), np.float32) @ share
         back = share @ w.to_class.T
-    order = np.argsort(np.where(frequent, classes, CLASSES), kind="stable")
-    ends = np.cumsum(np.bincount(classes[frequent], minlength=FREQUENT_CLASSES)[:FREQUENT_CLASSES])
-    for c, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+    ends = np.searchsorted(classes, np.arange(FREQUENT_CLASSES + 1))
+    for c, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
         if a < b:
-            at = order[a:b]
-            some, place, inside = rows[: b - a], words[at] % CLASS_WORDS, states[at]
+            some, inside = (rows[: b - a], place[a:b]), states[a:b]
             share = softmax(inside @ w.to_word[c] + w.word_bias[c])
-            found[at] += np.log(share[some, place] + 1e-30)
+            found[a:b] *= share[some]
             if step:
-                share[some, place] -= 1
+                share[some] -= 1
                 step.to_word[c] += inside.T @ share
                 step.word_bias[c] += np.ones(b - a, np.float32) @ share
-                back[at] += share @ w.to_word[c].T
-    return found, back
+                back[a:b] += share @ w.to_word[c].T
+    original = np.empty_like(order)
+    original[order] = rows
+    return np.log(found + 1e-30)[original], back[original] if step else None
 
 
 def windows(w: Weights, words: np.ndarray, owner: np.ndarray, length: int) -> Iterator[tuple]:

@@ -10,6 +10,8 @@ count, computed per split, as aggregate-then-join plans:
   map-side on ``(key, uid)`` before the shuffle, so a value shared by a
   third of all users (a placeholder MAC, a carrier gateway) never gathers
   its raw rows in one task;
+* per-value statistics are written before events or users are joined with
+  them, so that adaptive execution can split the rows of a hot value;
 * null values link nobody and never enter a join, so no hot null key forms;
 * users whose values are all null get their defaults from a presence row per
   ``(split, uid)`` unioned before the final aggregation, not from a join.
@@ -22,7 +24,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.components import components
 from riskweave.operators.partitioning import spread
+from riskweave.session import written
 
 SPLIT, UID = "split", "uid"
 
@@ -57,19 +61,19 @@ def identifier_degree(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_identifier_degree(events: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """As ``identifier_degree`` with a HyperLogLog++ estimate of the users.
+def approx_identifier_degree(events: DataFrame, columns: Sequence[str], size: int = 13) -> DataFrame:
+    """As ``identifier_degree`` with an estimate of the users by HyperLogLog sketches.
 
-    The sketch is a fixed-size aggregation buffer, so the distinct count
-    needs no ``(value, uid)`` shuffle at all; ``rsd`` is its relative
-    standard deviation.
+    A sketch starts as a short list and grows with its users up to a fixed
+    size, so no ``(value, uid)`` rows are shuffled. Its relative standard
+    error is about 1.04 / sqrt(2 ** size).
     """
     return (
         long_identifiers(events, columns)
         .groupBy(SPLIT, "attr", "value")
         .agg(
             F.count(F.lit(1)).alias("n_events"),
-            F.greatest(F.approx_count_distinct(UID, rsd).cast("double"), F.lit(1.0)).alias("n_users_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(UID, size)).cast("double").alias("n_users_est"),
         )
     )
 
@@ -114,7 +118,7 @@ def user_degree_rollup(events: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"), F.countDistinct(UID).alias("n_users")
     )
     edges = long.select(SPLIT, UID, "attr", "value").distinct()
-    linked = edges.join(deg, [SPLIT, "attr", "value"]).select(SPLIT, UID, "attr", "n_events", "n_users")
+    linked = edges.join(written(deg, "value-statistics"), [SPLIT, "attr", "value"]).select(SPLIT, UID, "attr", "n_events", "n_users")
     present = _user_presence(events, list(columns), ["attr"]).select(
         SPLIT, UID, "attr", F.lit(None).cast("long").alias("n_events"), F.lit(None).cast("long").alias("n_users")
     )
@@ -150,15 +154,14 @@ def _directions(pairs: Sequence[tuple[str, str]]) -> list[tuple[str, str, int]]:
 
 
 def _pair_rows(events: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str]) -> DataFrame:
-    """``keys + (ca, cb, dir, x, y)`` for every event and canonical pair with a value."""
+    """``keys + (ca, cb, dir, x, y)`` for every different event and canonical pair with a value."""
     arr = F.array(*[
         F.struct(F.lit(a).alias("ca"), F.lit(b).alias("cb"), F.lit(d).alias("dir"),
                  F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y"))
         for a, b, d in _directions(pairs)
     ])
     used = sorted({c for a, b, _ in _directions(pairs) for c in (a, b)} - set(keys))
-    projected = spread(events.select(*keys, *used))
-    return projected.select(*keys, F.inline(arr)).where(F.col("x").isNotNull() | F.col("y").isNotNull())
+    return events.select(*keys, *used).distinct().select(*keys, F.inline(arr)).where(F.col("x").isNotNull() | F.col("y").isNotNull())
 
 
 def pair_links(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -188,7 +191,7 @@ def _directed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataFrame | None = None) -> DataFrame:
     """Per split, ordered pair and non-null centre value: distinct non-null
     neighbour values seen with it (0 when all are null).
 
@@ -196,7 +199,8 @@ def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     so after directing them each (centre value, neighbour value) is one row
     and a plain count of non-null neighbours is the distinct count.
     """
-    values = _pair_rows(events, pairs, (SPLIT,)).distinct()
+    rows = links.drop(UID) if links is not None else _pair_rows(events, pairs, (SPLIT,))
+    values = rows.distinct()
     return (
         _directed(values, (SPLIT,))
         .groupBy(SPLIT, "center", "neighbor", "value")
@@ -235,10 +239,11 @@ def pair_users(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataF
     )
 
 
-def user_fanout_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def user_fanout_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
+                       links: DataFrame | None = None) -> DataFrame:
     """Per split, user and ordered pair, over the user's distinct non-null centre
     values: sum, max and mean of their fan-outs; 0, -1, -1 when there are none."""
-    fan = fanout(events, pairs)
+    fan = written(fanout(events, pairs, links), "value-statistics")
     centres = sorted({a for a, _ in pairs})
     edges = long_identifiers(events, centres).select(SPLIT, UID, "attr", "value").distinct()
     linked = edges.join(
@@ -266,9 +271,9 @@ def user_pair_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
     The sum is the same for (a, b) and (b, a), so it is computed once per
     unordered pair and emitted for each listed orientation.
     """
-    links = links if links is not None else pair_links(events, pairs)
+    links = links if links is not None else written(pair_links(events, pairs), "pair-links")
     both = links.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    canon = _pair_users_canonical(links)
+    canon = written(_pair_users_canonical(links), "value-statistics")
     linked = both.join(canon, [SPLIT, "ca", "cb", "dir", "x", "y"]).select(SPLIT, UID, "ca", "cb", "dir", "n_users")
     present = _user_presence(events, _directions(pairs), ["ca", "cb", "dir"]).select(
         SPLIT, UID, "ca", "cb", "dir", F.lit(None).cast("long").alias("n_users")
@@ -283,6 +288,32 @@ def user_pair_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
     )
 
 
+def user_pair_profile(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``user_fanout_rollup`` and ``user_pair_rollup`` side by side, from one table of links."""
+    links = written(pair_links(events, pairs), "pair-links")
+    keys = [SPLIT, UID, "center", "neighbor"]
+    return user_fanout_rollup(events, pairs, links).join(user_pair_rollup(events, pairs, links), keys).select(
+        *keys, "fan_sum", "fan_max", "fan_mean", "pair_users_sum")
+
+
+def rings(events: DataFrame, column: str) -> DataFrame:
+    """Users connected by chains of shared values: ``uid``, ``ring_id`` (its smallest uid) and ``ring_users``.
+
+    One row per user with a value in ``column``; a user who shares none is
+    a ring of one. Each user is linked to the smallest user of each value,
+    not to all others.
+    """
+    edges = written(events.where(F.col(column).isNotNull()).select(UID, F.col(column).alias("value")).distinct(), "rings")
+    first = written(edges.groupBy("value").agg(F.min(UID).alias("b")), "value-statistics")
+    links = edges.join(first, "value").select(F.col(UID).alias("a"), "b").where("a <> b").distinct()
+    found = components(links)
+    sizes = written(
+        found.groupBy("component").agg(F.min("node").alias("ring_id"), F.count(F.lit(1)).alias("ring_users")), "value-statistics")
+    member = found.join(sizes, "component").select(F.col("node").alias(UID), "ring_id", "ring_users")
+    return edges.select(UID).distinct().join(member, UID, "left").select(
+        UID, F.coalesce("ring_id", UID).alias("ring_id"), F.coalesce("ring_users", F.lit(1)).cast("long").alias("ring_users"))
+
+
 def attach_degree(events: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """Every event with the event and user counts of its ``column`` value in its split.
 
@@ -294,6 +325,7 @@ def attach_degree(events: DataFrame, column: str, keep: Sequence[str]) -> DataFr
         .groupBy(SPLIT, column)
         .agg(F.count(F.lit(1)).alias("dev_events"), F.countDistinct(UID).alias("dev_users"))
     )
+    deg = written(deg, "value-statistics")
     known = events.where(F.col(column).isNotNull()).select(*keep).join(deg, [SPLIT, column], "left")
     unknown = events.where(F.col(column).isNull()).select(
         *keep, F.lit(None).cast("long").alias("dev_events"), F.lit(None).cast("long").alias("dev_users")
@@ -306,7 +338,7 @@ def attach_pair_users(events: DataFrame, a: str, b: str, keep: Sequence[str],
     """Every event with the distinct users of its split sharing both its a and b values."""
     cond = F.col(a).isNotNull() & F.col(b).isNotNull()
     stats = events.where(cond).groupBy(SPLIT, a, b).agg(F.countDistinct(UID).alias(out))
-    known = events.where(cond).select(*keep).join(stats, [SPLIT, a, b], "left")
+    known = events.where(cond).select(*keep).join(written(stats, "value-statistics"), [SPLIT, a, b], "left")
     unknown = events.where(~cond).select(*keep, F.lit(None).cast("long").alias(out))
     return known.select(*keep, out).unionByName(unknown)
 
@@ -320,8 +352,8 @@ def popularity_long(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     travel as a few weighted rows.
     """
     long = long_identifiers(events, columns)
-    weighted = long.groupBy(SPLIT, UID, "attr", "value").agg(F.count(F.lit(1)).alias("w"))
-    pop = weighted.groupBy(SPLIT, "attr", "value").agg(F.count(F.lit(1)).alias("pop"))
+    weighted = written(long.groupBy(SPLIT, UID, "attr", "value").agg(F.count(F.lit(1)).alias("w")), "value-statistics")
+    pop = written(weighted.groupBy(SPLIT, "attr", "value").agg(F.count(F.lit(1)).alias("pop")), "value-statistics")
     return weighted.join(pop, [SPLIT, "attr", "value"])
 
 
@@ -345,7 +377,7 @@ def attach_popularity(events: DataFrame, columns: Sequence[str], keep: Sequence[
         .groupBy(SPLIT, "attr", "value")
         .agg(F.countDistinct(UID).alias("pop"))
     )
-    known = long.where(F.col("value").isNotNull()).join(pop, [SPLIT, "attr", "value"], "left")
+    known = long.where(F.col("value").isNotNull()).join(written(pop, "value-statistics"), [SPLIT, "attr", "value"], "left")
     unknown = long.where(F.col("value").isNull()).withColumn("pop", F.lit(None).cast("long"))
     both = known.select(rid, *keep, "attr", "pop").unionByName(unknown.select(rid, *keep, "attr", "pop"))
     return both.groupBy(rid, *keep).agg(

@@ -133,7 +133,11 @@ def popularity_stats(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     percentile, so no event-level rows are rebuilt.
     """
     pl = popularity_long(events, columns)
-    per_pop = pl.groupBy(UID, "attr", "pop").agg(F.sum("w").alias("w"))
+    return _for_all_users(events, columns, popularity_moments(pl.groupBy(UID, "attr", "pop").agg(F.sum("w").alias("w"))))
+
+
+def popularity_moments(per_pop: DataFrame) -> DataFrame:
+    """The statistics of ``popularity_stats`` from each user's events (``w``) per column and popularity."""
     n = F.sum("w")
     s1 = F.sum(F.col("w") * F.col("pop"))
     s2 = F.sum((F.col("w") * F.col("pop")).cast("decimal(38,0)") * F.col("pop").cast("decimal(38,0)"))
@@ -148,19 +152,39 @@ def popularity_stats(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     num = (F.col("__n").cast("decimal(38,0)") * F.col("__s2") - F.col("__s1") * F.col("__s1")).cast("double")
     den = (F.col("__n") * (F.col("__n") - 1)).cast("double")
     std = F.when(F.col("__n") > 1, F.sqrt(F.greatest(num, F.lit(0.0)) / den))
-    stats = agg.select(UID, "attr", "pop_max", "pop_mean", std.alias("pop_std"), "pop_median")
+    return agg.select(UID, "attr", "pop_max", "pop_mean", std.alias("pop_std"), "pop_median")
+
+
+def _most_frequent(per_pop: DataFrame, out: str) -> DataFrame:
+    """Per user and column the popularity with the most events, ties to the smallest."""
+    return per_pop.groupBy(UID, "attr").agg(
+        F.min_by("pop", F.struct((-F.col("w")).alias("nw"), F.col("pop").alias("p"))).alias(out))
+
+
+def _for_all_users(events: DataFrame, columns: Sequence[str], stats: DataFrame) -> DataFrame:
+    """``stats`` with a row for every user and column, null where there is none."""
     grid = events.select(UID).distinct().select(UID, F.explode(F.array(*[F.lit(c) for c in columns])).alias("attr"))
     return grid.join(stats, [UID, "attr"], "left")
 
 
+def popularity_summary(marked: DataFrame, columns: Sequence[str], prefix: str = "pop_") -> DataFrame:
+    """Per user and column: mode and statistics of popularity, from events that ``attach_popularity`` has marked."""
+    parts = ", ".join(f"'{c}', `{prefix}{c}`" for c in columns)
+    per_pop = (
+        marked.select(UID, F.expr(f"stack({len(columns)}, {parts}) AS (attr, pop)")).where("pop is not null")
+        .groupBy(UID, "attr", "pop").agg(F.count(F.lit(1)).alias("w"))
+    )
+    both = _most_frequent(per_pop, "pop_mode").join(popularity_moments(per_pop), [UID, "attr"])
+    return _for_all_users(marked, columns, both).select(
+        UID, "attr", "pop_mode", F.col("pop_max").cast("long").alias("pop_max"), "pop_mean", "pop_std", "pop_median")
+
+
 def popularity_mode(events: DataFrame, columns: Sequence[str], prefix: str = "mode_") -> DataFrame:
     """Per user and column: the most frequent popularity over the user's events
     (ties to the smallest), 0 when all values are null; one wide row per user."""
     pl = popularity_long(events, columns)
     per_pop = pl.groupBy(UID, "attr", "pop").agg(F.sum("w").alias("w"))
-    best = per_pop.groupBy(UID, "attr").agg(
-        F.min_by("pop", F.struct((-F.col("w")).alias("nw"), F.col("pop").alias("p"))).alias("mode")
-    )
+    best = _most_frequent(per_pop, "mode")
     wide = best.groupBy(UID).agg(*[
         F.max(F.when(F.col("attr") == c, F.col("mode"))).alias(f"{prefix}{c}") for c in columns
     ])
@@ -192,8 +216,7 @@ def approx_popularity_median(events: DataFrame, columns: Sequence[str]) -> DataF
         .groupBy(UID, "attr")
         .agg(F.min("pop").cast("double").alias("pop_median_est"))
     )
-    grid = events.select(UID).distinct().select(UID, F.explode(F.array(*[F.lit(c) for c in columns])).alias("attr"))
-    return grid.join(est, [UID, "attr"], "left")
+    return _for_all_users(events, columns, est)
 
 
 def activity_balance(spine: DataFrame, op_counts: DataFrame, tx_counts: DataFrame) -> DataFrame:

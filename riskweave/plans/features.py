@@ -72,13 +72,10 @@ def graph_features_long(events: DataFrame, log: str) -> DataFrame:
     nn = _long(profile.user_nonnull_counts(events, ids, prefix="n_"), keys, [f"n_{c}" for c in ids], f"{log}_")
     deg = _long_stats(graph.user_degree_rollup(events, ids), keys, F.col("attr"),
                       ["events_sum", "users_sum", "users_max", "users_mean"], f"{log}_")
-    links = graph.pair_links(events, pairs)
     pair_name = F.concat(F.col("center"), F.lit("_"), F.col("neighbor"))
-    fan = _long_stats(graph.user_fanout_rollup(events, pairs), keys, pair_name,
-                      ["fan_sum", "fan_max", "fan_mean"], f"{log}_")
-    pu = _long_stats(graph.user_pair_rollup(events, pairs, links), keys, pair_name,
-                     ["pair_users_sum"], f"{log}_")
-    return nd.unionByName(nn).unionByName(deg).unionByName(fan).unionByName(pu)
+    paired = _long_stats(graph.user_pair_profile(events, pairs), keys, pair_name,
+                         ["fan_sum", "fan_max", "fan_mean", "pair_users_sum"], f"{log}_")
+    return nd.unionByName(nn).unionByName(deg).unionByName(paired)
 
 
 def spine_by_split(labelled: DataFrame, to_score: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from riskweave import presets as P
 from riskweave.functions import columns as C
 from riskweave.functions.geohash import with_coordinates
-from riskweave.operators import blend, encode, enrich, graph, metrics, profile
-from riskweave.session import job_dir
+from riskweave.operators import blend, drift, encode, enrich, graph, metrics, profile
+from riskweave.session import job_dir, written
 from riskweave.sources import tables as T
 
 
@@ -70,13 +70,24 @@ def user_pair_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = T.tx_log(spark, data_dir)
-    links = graph.pair_links(tx, P.TX_ACCOUNT_PAIRS)
-    fan = graph.user_fanout_rollup(tx, P.TX_ACCOUNT_PAIRS)
-    pu = graph.user_pair_rollup(tx, P.TX_ACCOUNT_PAIRS, links)
-    return fan.join(pu, ["split", "uid", "center", "neighbor"]).select(
-        "split", "uid", "center", "neighbor", "fan_sum", "fan_max", "fan_mean", "pair_users_sum"
-    )
+    return graph.user_pair_profile(T.tx_log(spark, data_dir), P.TX_ACCOUNT_PAIRS)
+
+
+def payment_degree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.user_degree_rollup(T.tx_log(spark, data_dir), P.TX_IDENTIFIERS)
+
+
+def payment_device_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.user_pair_profile(T.tx_log(spark, data_dir), P.TX_PAIRS)
+
+
+def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of users connected through shared devices, and how many risky users each holds."""
+    ringed = written(graph.rings(T.op_log(spark, data_dir), "device1"), "device-rings")
+    risky = T.user_tags(spark, data_dir).where("tag = 1").select("uid")
+    tagged = ringed.join(risky, "uid", "left_semi").groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_tagged"))
+    return ringed.join(written(tagged, "device-rings"), "ring_id", "left").select(
+        "uid", "ring_id", "ring_users", F.coalesce("ring_tagged", F.lit(0)).cast("long").alias("ring_tagged"))
 
 
 def join_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +102,12 @@ def identifier_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.attach_popularity(T.op_log(spark, data_dir), P.OP_POPULARITY_ROW)
 
 
+def payment_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every payment with the popularity of its identifiers, and sum that up per user."""
+    marked = graph.attach_popularity(T.tx_log(spark, data_dir), P.TX_POPULARITY, keep=("uid", "split", "day", "time"))
+    return profile.popularity_summary(written(marked, "payment_popularity"), P.TX_POPULARITY)
+
+
 def popularity_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.popularity_mode(T.op_log(spark, data_dir), P.OP_POPULARITY)
 
@@ -291,6 +308,14 @@ def join_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.join(tx, "uid", "full").select("uid", "n_ops", "nd_device1", "n_txs", "nd_merchant")
 
 
+def log_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each log column of the users to score has moved away from the training data."""
+    skipped = ("day", "time")
+    op = drift.column_drift(T.op_log(spark, data_dir), [c for c in P.OP_COLUMNS if c not in skipped])
+    tx = drift.column_drift(T.tx_log(spark, data_dir), [c for c in P.TX_COLUMNS if c not in skipped])
+    return op.select(F.lit("op_log").alias("log"), "*").unionByName(tx.select(F.lit("tx_log").alias("log"), "*"))
+
+
 # --- vocabularies and encodings ---------------------------------------------
 
 def topk_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +394,11 @@ def weighted_tpr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _labelled_scores(spark, data_dir, model=None)
+    return _quality(_labelled_scores(spark, data_dir, model=None))
+
+
+def _quality(scored: DataFrame) -> DataFrame:
+    """Users, risky users and weighted TPR per ``model`` of labelled scores."""
     wt = metrics.weighted_tpr(metrics.roc_curve(scored, within=["model"]), within=["model"])
     counts = scored.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_users"), F.sum(F.col("tag").cast("long")).alias("n_positive")
@@ -377,6 +406,16 @@ def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(wt, "model").select("model", "n_users", "n_positive", "weighted_tpr")
 
 
+def blend_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted TPR of the blend and of each model alone, on the labelled users that both models scored."""
+    tags = T.user_tags(spark, data_dir).select("uid", "tag")
+    scores = T.model_scores(spark, data_dir).join(tags, "uid", "left_semi")
+    aligned = written(blend.align_score_means(blend.join_model_scores(scores)), "blend_quality")
+    each = aligned.join(blend.geometric_blend(aligned), "uid").join(tags, "uid").select(
+        "uid", "tag", F.expr("stack(3, 'behaviour', s1, 'graph', s2, 'blend', blend) AS (model, score)"))
+    return _quality(each)
+
+
 def _requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = T.model_scores(spark, data_dir).join(T.score_requests(spark, data_dir).select("uid"), "uid", "left_semi")
     return blend.join_model_scores(scores)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm import bpe, exact_copies, jobs, mixing, near_copies, toxicity
-from riskweave.llm.texts import ROW, numbered, written
+from riskweave.llm.texts import ROW, numbered
+from riskweave.session import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

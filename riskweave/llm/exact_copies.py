@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered, written
+from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered
+from riskweave.session import written
 
 #: Runs that meet in one merge.
 FAN_IN = 16

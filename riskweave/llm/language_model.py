@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm import recurrent
-from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered, written
+from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered
+from riskweave.session import written
 
 #: The end of a text as a token. No word is a space.
 END = b" "

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered, written
+from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered
+from riskweave.session import written
 
 #: Words of a shard, about; a shard is put in order by one task.
 SHARD_WORDS = 200_000

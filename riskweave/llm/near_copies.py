@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.components import components
-from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered, written
+from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered
+from riskweave.operators.components import components
+from riskweave.session import written
 
 #: Buckets with more distinct fingerprints are linked through shared neighbours instead of by comparison.
 COMPARED_BUCKET = 4096

@@ -1,4 +1,4 @@
-"""What the corpus operators share: text columns as bytes, row numbers, written tables.
+"""What the corpus operators share: text columns as bytes, row numbers.
 
 Words are runs of characters other than the space and the control
 characters 9 to 13, which is how ``bytes.split()`` cuts UTF-8 text; lower
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.session import job_dir
-
 #: Unique number of a row, where operators have to tell rows with equal ids apart.
 ROW = "document_row"
 
@@ -46,10 +44,3 @@ def _array(values) -> pa.Array:
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``ROW``, unless it is there already."""
     return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
-
-
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new shared folder and read back, which cuts its lineage."""
-    path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

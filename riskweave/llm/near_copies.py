@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered
@@ -149,9 +149,11 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW))
     prints = written(rows.groupBy("fingerprint").agg(first.alias("first")), "near-copies")
     groups = components(links(prints, distance, compared_bucket))
-    grouped = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = F.min("first").over(Window.partitionBy("component"))
-    return rows.join(grouped.select("fingerprint", smallest.alias("first")), "fingerprint").select(
+    grouped = written(prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "near-copies")
+    # A component can hold a large share of all fingerprints; its first document is found by partial minimums.
+    smallest = written(grouped.groupBy("component").agg(F.min("first").alias("first")), "near-copies")
+    firsts = grouped.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "first")
+    return rows.join(firsts, "fingerprint").select(
         ROW, "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"), (F.col(ROW) == F.col(f"first.{ROW}")).alias("kept"))

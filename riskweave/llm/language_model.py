@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from riskweave.session import written
 #: The end of a text as a token. No word is a space.
 END = b" "
 #: Words whose counts are sent to all tasks; the rest are joined.
-COMMON_WORDS = 50_000
+COMMON_WORDS = 200_000
 #: Words whose numbers the network gets together.
 WORDS_AT_ONCE = 4_000_000
 
@@ -50,24 +51,30 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-class Vocabulary(dict):
-    """Numbers of words: own numbers for the most frequent, the class of their ending for the rest.
+def ending_class(word: bytes) -> int:
+    return recurrent.FREQUENT + zlib.crc32(word[-2:]) % recurrent.ENDING_CLASSES
 
-    It holds all words that it is made of, most frequent first, and finds the classes of others.
+
+class Vocabulary:
+    """Counts and network numbers of words: own numbers for the most frequent, the class of their ending for the rest.
+
+    It is made from the ``counts`` of common words, most frequent first. Other words count 0.
     """
 
-    def __init__(self, common: list[bytes]):
-        super().__init__()
-        words = [END, *(word for word in common if word != END)]
+    def __init__(self, counts: dict[bytes, int]):
+        words = [END, *(word for word in counts if word != END)]
         self.own = words[: recurrent.FREQUENT]
-        self.update((word, i) for i, word in enumerate(self.own))
-        self.update((word, self.__missing__(word)) for word in words[recurrent.FREQUENT :])
-
-    def __missing__(self, word: bytes) -> int:
-        return recurrent.FREQUENT + zlib.crc32(word[-2:]) % recurrent.ENDING_CLASSES
+        self.place = {word: i for i, word in enumerate(words)}
+        # The last entry, at -1, is for all words that have no place.
+        self.counts = np.array([*(counts.get(word, 0) for word in words), 0], np.int64)
+        self.numbers = np.array([*range(len(self.own)), *map(ending_class, words[recurrent.FREQUENT :]), 0], np.int32)
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the count of each word."""
+        place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
+        numbers, others = self.numbers[place], np.flatnonzero(place < 0)
+        numbers[others] = [ending_class(words[i]) for i in others.tolist()]
+        return numbers, self.counts[place]
 
 
 def portions(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -91,7 +98,7 @@ def train_round(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray) ->
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen, n = recurrent.Weights(start.copy()), np.full(recurrent.SIZE, 1e-4, np.float32), 0
         for batch in batches:
-            for some in portions(vocabulary.numbers(tokens(text)) for text in as_bytes(batch.column(0))):
+            for some in portions(vocabulary.look_up(tokens(text))[0] for text in as_bytes(batch.column(0))):
                 recurrent.learn(weights, seen, some)
                 n += sum(map(len, some))
         if n:
@@ -129,15 +136,15 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     training = docs.filter(learned_from())
     counts = written(count_words(training.select("text")), "language-model")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    common = {bytes(r.word): r["count"] for r in counts.orderBy(F.col("count").desc(), "word").limit(COMMON_WORDS).collect()}
-    vocabulary = Vocabulary(list(common))
+    common = counts.orderBy(F.col("count").desc(), "word").limit(COMMON_WORDS).toArrow()
+    vocabulary = Vocabulary(dict(zip(common["word"].to_pylist(), common["count"].to_pylist(), strict=True)))
     ending = F.crc32(F.substring("word", -2, 2)) % recurrent.ENDING_CLASSES
     frequent = counts.sparkSession.createDataFrame([(bytearray(word),) for word in vocabulary.own], "word binary")
     classes = np.zeros((2, recurrent.ENDING_CLASSES))
     for r in counts.join(F.broadcast(frequent), "word", "left_anti").groupBy(ending.alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect():
         classes[:, r.ending] = r.n, r.v
     known = np.zeros(recurrent.FREQUENT + recurrent.ENDING_CLASSES)
-    known[: len(vocabulary.own)] = [common.get(word, 0) for word in vocabulary.own]
+    known[: len(vocabulary.own)] = vocabulary.counts[: len(vocabulary.own)]
     known[recurrent.FREQUENT :] = classes[0]
 
     weights = recurrent.initial(known)
@@ -152,18 +159,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         n, n_known, base, inside, rare, numbers = [], [], [], [], [], []
         for text in as_bytes(batch.column(2)):
             words = tokens(text)
-            ids = vocabulary.numbers(words)
-            seen = np.fromiter((common.get(word, 0) for word in words), np.int64, len(words))
+            ids, seen = vocabulary.look_up(words)
             share, by_ending = np.log10(seen + 1), ids >= recurrent.FREQUENT
             numbers.append(ids)
             n.append(len(words))
             n_known.append(np.count_nonzero(seen))
             base.append(share.sum() - len(words) * of_all)
             inside.append(share[by_ending].sum() - of_class[ids[by_ending] - recurrent.FREQUENT].sum())
-            rare.append(list(Counter(words[i] for i in np.flatnonzero(seen == 0)).items()))
+            rare.append(Counter(map(words.__getitem__, np.flatnonzero(seen == 0).tolist())))
         found = np.concatenate([recurrent.score(recurrent.Weights(weights), some) for some in portions(numbers)]) / np.log(10)
+        rare = pa.MapArray.from_arrays(
+            pa.array(np.cumsum([0, *map(len, rare)]), pa.int32()), pa.array(list(chain.from_iterable(rare)), pa.binary()),
+            pa.array(list(chain.from_iterable(words.values() for words in rare)), pa.int64()))
         return {ROW: batch.column(0), "doc_id": batch.column(1), "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-                "base": pa.array(base), "found": pa.array(found + inside), "rare": pa.array(rare, pa.map_(pa.binary(), pa.int64()))}
+                "base": pa.array(base), "found": pa.array(found + inside), "rare": rare}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = written(map_batches(docs, score, f"{ROW} long, doc_id {kind}, n_tokens long, n_known long, base double, found double, rare map<binary,bigint>"), "language-model")

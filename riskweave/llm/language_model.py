@@ -1,8 +1,9 @@
 """Log-probability of texts under a recurrent language model trained on the corpus.
 
 Word counts cover all training texts. The network then learns from every
-training text once, in two rounds: each partition trains a copy on its own
-texts, and the copies are averaged by the number of words. Words without an
+training text once, in two rounds: each task trains a copy on its own texts,
+and every weight becomes the average of the copies that changed it, by their
+number of words. The network grows with the vocabulary. Words without an
 output of their own are scored by the class of their ending and their share
 of that class, which is looked up in the counts by a join.
 """
@@ -25,7 +26,7 @@ from riskweave.session import written
 
 #: The end of a text as a token. No word is a space.
 END = b" "
-#: Words whose counts are sent to all tasks; the rest are joined.
+#: Words whose counts are sent to all tasks, and one more for each word that a larger network adds; the rest are joined.
 COMMON_WORDS = 200_000
 #: Words whose numbers the network gets together.
 WORDS_AT_ONCE = 4_000_000
@@ -52,28 +53,29 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def ending_class(word: bytes) -> int:
-    return recurrent.FREQUENT + zlib.crc32(word[-2:]) % recurrent.ENDING_CLASSES
+    return zlib.crc32(word[-2:]) % recurrent.ENDING_CLASSES
 
 
 class Vocabulary:
     """Counts and network numbers of words: own numbers for the most frequent, the class of their ending for the rest.
 
-    It is made from the ``counts`` of common words, most frequent first. Other words count 0.
+    It is made from the ``counts`` of common words, most frequent first, for a network with so many ``classes`` of frequent words. Other words count 0.
     """
 
-    def __init__(self, counts: dict[bytes, int]):
+    def __init__(self, counts: dict[bytes, int], classes: int):
+        self.classes, self.frequent = classes, classes**2
         words = [END, *(word for word in counts if word != END)]
-        self.own = words[: recurrent.FREQUENT]
+        self.own = words[: self.frequent]
         self.place = {word: i for i, word in enumerate(words)}
         # The last entry, at -1, is for all words that have no place.
         self.counts = np.array([*(counts.get(word, 0) for word in words), 0], np.int64)
-        self.numbers = np.array([*range(len(self.own)), *map(ending_class, words[recurrent.FREQUENT :]), 0], np.int32)
+        self.numbers = np.array([*range(len(self.own)), *(self.frequent + ending_class(word) for word in words[self.frequent :]), 0], np.int32)
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number and the count of each word."""
         place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
         numbers, others = self.numbers[place], np.flatnonzero(place < 0)
-        numbers[others] = [ending_class(words[i]) for i in others.tolist()]
+        numbers[others] = [self.frequent + ending_class(words[i]) for i in others.tolist()]
         return numbers, self.counts[place]
 
 
@@ -91,37 +93,39 @@ def portions(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
 
 
 def train_round(texts: DataFrame, vocabulary: Vocabulary, start: np.ndarray) -> np.ndarray:
-    """The average of the copies that the partitions of ``texts`` train from ``start``."""
+    """The average of the copies that the tasks train from ``start``, each weight over the copies that changed it."""
     piece = 4096
-    n_pieces = -(-recurrent.SIZE // piece)
+    n_pieces = -(-len(start) // piece)
+    # More copies than tasks can run would only be more to average.
+    texts = texts.coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen, n = recurrent.Weights(start.copy()), np.full(recurrent.SIZE, 1e-4, np.float32), 0
+        weights, seen, n = recurrent.Weights(start.copy(), vocabulary.classes), np.full(len(start), 1e-4, np.float32), 0
         for batch in batches:
             for some in portions(vocabulary.look_up(tokens(text))[0] for text in as_bytes(batch.column(0))):
                 recurrent.learn(weights, seen, some)
                 n += sum(map(len, some))
         if n:
-            yield rows({i: part.astype(np.float64) * n for i, part in enumerate(np.split(weights.vector, range(piece, recurrent.SIZE, piece)))}, n)
+            yield rows(dict(enumerate(np.split(weights.vector - start, range(piece, len(start), piece)))), n)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, n = {}, Counter()
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, n = {}, {}
         for batch in batches:
             for i, values, words in zip(*batch.columns, strict=True):
-                i = i.as_py()
-                sums[i] = sums.get(i, 0) + values.values.to_numpy()
-                n[i] += words.as_py()
-        for i, total in sums.items():
-            yield rows({i: total}, n[i])
+                i, moved, words = i.as_py(), values.values.to_numpy(), words.as_py()
+                sums[i] = sums.get(i, 0) + moved.astype(np.float64) * words
+                n[i] = n.get(i, 0) + (moved != 0) * words
+        if sums:
+            yield rows({i: (total / np.maximum(n[i], 1)).astype(np.float32) for i, total in sums.items()}, 0)
 
     def rows(parts: dict[int, np.ndarray], n: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(parts.keys(), pa.int32()), pa.array(list(parts.values()), pa.list_(pa.float64())), pa.array([n] * len(parts))],
-            names=["piece", "total", "words"])
+            [pa.array(parts.keys(), pa.int32()), pa.array(list(parts.values()), pa.list_(pa.float32())), pa.array([n] * len(parts), pa.int64())],
+            names=["piece", "moved", "words"])
 
-    kind = "piece int, total array<double>, words long"
-    found = texts.mapInArrow(train, kind).repartition(min(n_pieces, 16), "piece").mapInArrow(add, kind).collect()
-    return np.concatenate([np.array(r.total) / r.words for r in sorted(found, key=lambda r: r.piece)] or [start]).astype(np.float32)
+    kind = "piece int, moved array<float>, words long"
+    found = texts.mapInArrow(train, kind).repartition(min(n_pieces, 16), "piece").mapInArrow(average, kind).toArrow().sort_by("piece")
+    return start + found["moved"].combine_chunks().flatten().to_numpy() if found.num_rows else start
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,16 +140,18 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     training = docs.filter(learned_from())
     counts = written(count_words(training.select("text")), "language-model")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    common = counts.orderBy(F.col("count").desc(), "word").limit(COMMON_WORDS).toArrow()
-    vocabulary = Vocabulary(dict(zip(common["word"].to_pylist(), common["count"].to_pylist(), strict=True)))
+    classes_of_words = recurrent.word_classes(total.distinct)
+    n_common = COMMON_WORDS + classes_of_words**2 - recurrent.FREQUENT
+    common = counts.orderBy(F.col("count").desc(), "word").limit(n_common).toArrow()
+    vocabulary = Vocabulary(dict(zip(common["word"].to_pylist(), common["count"].to_pylist(), strict=True)), classes_of_words)
     ending = F.crc32(F.substring("word", -2, 2)) % recurrent.ENDING_CLASSES
     frequent = counts.sparkSession.createDataFrame([(bytearray(word),) for word in vocabulary.own], "word binary")
     classes = np.zeros((2, recurrent.ENDING_CLASSES))
     for r in counts.join(F.broadcast(frequent), "word", "left_anti").groupBy(ending.alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect():
         classes[:, r.ending] = r.n, r.v
-    known = np.zeros(recurrent.FREQUENT + recurrent.ENDING_CLASSES)
+    known = np.zeros(vocabulary.frequent + recurrent.ENDING_CLASSES)
     known[: len(vocabulary.own)] = vocabulary.counts[: len(vocabulary.own)]
-    known[recurrent.FREQUENT :] = classes[0]
+    known[vocabulary.frequent :] = classes[0]
 
     weights = recurrent.initial(known)
     first = F.pmod(F.xxhash64(ROW), F.lit(8)) == 0
@@ -160,14 +166,14 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         for text in as_bytes(batch.column(2)):
             words = tokens(text)
             ids, seen = vocabulary.look_up(words)
-            share, by_ending = np.log10(seen + 1), ids >= recurrent.FREQUENT
+            share, by_ending = np.log10(seen + 1), ids >= vocabulary.frequent
             numbers.append(ids)
             n.append(len(words))
             n_known.append(np.count_nonzero(seen))
             base.append(share.sum() - len(words) * of_all)
-            inside.append(share[by_ending].sum() - of_class[ids[by_ending] - recurrent.FREQUENT].sum())
+            inside.append(share[by_ending].sum() - of_class[ids[by_ending] - vocabulary.frequent].sum())
             rare.append(Counter(map(words.__getitem__, np.flatnonzero(seen == 0).tolist())))
-        found = np.concatenate([recurrent.score(recurrent.Weights(weights), some) for some in portions(numbers)]) / np.log(10)
+        found = np.concatenate([recurrent.score(recurrent.Weights(weights, vocabulary.classes), some) for some in portions(numbers)]) / np.log(10)
         rare = pa.MapArray.from_arrays(
             pa.array(np.cumsum([0, *map(len, rare)]), pa.int32()), pa.array(list(chain.from_iterable(rare)), pa.binary()),
             pa.array(list(chain.from_iterable(words.values() for words in rare)), pa.int64()))

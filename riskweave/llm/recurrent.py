@@ -1,28 +1,45 @@
 """A gated recurrent network over words with a class-factored softmax, in numpy.
 
 Words are numbered ``frequent`` ones first; these have embeddings and outputs
-of their own, ``CLASS_WORDS`` to a class. All other words only have the class
-of their ending. A prediction is the probability of the next word's class
-and, for a frequent word, that of the word within its class.
+of their own, and there are as many classes of them as words in a class. All
+other words only have the class of their ending. A prediction is the
+probability of the next word's class and, for a frequent word, that of the
+word within its class. So its cost grows with the square root of their number,
+and a larger vocabulary gets more of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-CLASS_WORDS, ENDING_CLASSES = 32, 32
-FREQUENT_CLASSES = 32
-FREQUENT = CLASS_WORDS * FREQUENT_CLASSES
-CLASSES = FREQUENT_CLASSES + ENDING_CLASSES
-EMBEDDED, HIDDEN = 8, 12
-SHAPES = {
-    "embedding": (FREQUENT + ENDING_CLASSES, EMBEDDED), "into": (EMBEDDED, 3 * HIDDEN), "gate_bias": (3 * HIDDEN,),
-    "again": (HIDDEN, 3 * HIDDEN), "to_class": (HIDDEN, CLASSES), "class_bias": (CLASSES,),
-    "to_word": (FREQUENT_CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (FREQUENT_CLASSES, CLASS_WORDS),
-}
-SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
+ENDING_CLASSES = 32
+#: Classes of frequent words, and frequent words, of the smallest network.
+LEAST_CLASSES = 46
+FREQUENT = LEAST_CLASSES**2
+EMBEDDED, HIDDEN = 12, 16
+
+
+def word_classes(distinct: int) -> int:
+    """Classes of frequent words for a vocabulary of ``distinct`` words; of a million, 64,000 are frequent."""
+    return max(LEAST_CLASSES, math.ceil(8 * distinct**0.25))
+
+
+def shapes(classes: int) -> dict[str, tuple[int, ...]]:
+    return {
+        "embedding": (classes**2 + ENDING_CLASSES, EMBEDDED), "into": (EMBEDDED, 3 * HIDDEN), "gate_bias": (3 * HIDDEN,),
+        "again": (HIDDEN, 3 * HIDDEN), "to_class": (HIDDEN, classes + ENDING_CLASSES), "class_bias": (classes + ENDING_CLASSES,),
+        "to_word": (classes, HIDDEN, classes), "word_bias": (classes, classes),
+    }
+
+
+def size(classes: int) -> int:
+    return sum(math.prod(shape) for shape in shapes(classes).values())
+
+
+SIZE = size(LEAST_CLASSES)
 #: The number of the end of a text, which also stands before its first word.
 END = 0
 
@@ -30,21 +47,22 @@ END = 0
 class Weights:
     """Named parts of one vector, so that models can be averaged and updated as a whole."""
 
-    def __init__(self, vector: np.ndarray):
-        self.vector, at = vector, 0
-        for name, shape in SHAPES.items():
-            n = int(np.prod(shape))
+    def __init__(self, vector: np.ndarray, classes: int = LEAST_CLASSES):
+        self.vector, self.classes, self.frequent, at = vector, classes, classes**2, 0
+        for name, shape in shapes(classes).items():
+            n = math.prod(shape)
             setattr(self, name, vector[at : at + n].reshape(shape))
             at += n
 
 
 def initial(counts: np.ndarray, seed: int = 5) -> np.ndarray:
     """Small random weights; output biases give every word and class its share of ``counts`` (by word number)."""
-    w = Weights(np.random.default_rng(seed).normal(0, 0.15, SIZE).astype(np.float32))
+    classes = math.isqrt(len(counts) - ENDING_CLASSES)
+    w = Weights(np.random.default_rng(seed).normal(0, 0.15, size(classes)).astype(np.float32), classes)
     smooth = counts + 0.5
-    words = smooth[:FREQUENT].reshape(FREQUENT_CLASSES, CLASS_WORDS)
+    words = smooth[: w.frequent].reshape(classes, classes)
     w.word_bias[:] = np.log(words / words.sum(axis=1, keepdims=True))
-    w.class_bias[:] = np.log(np.concatenate([words.sum(axis=1), smooth[FREQUENT:]]) / smooth.sum())
+    w.class_bias[:] = np.log(np.concatenate([words.sum(axis=1), smooth[w.frequent :]]) / smooth.sum())
     w.gate_bias[:] = 0
     w.to_word[:] *= 0.1
     return w.vector
@@ -78,9 +96,9 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def predict(w: Weights, states: np.ndarray, words: np.ndarray, step: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each word after its state. With ``step``, gradients are added there and that of the states is returned."""
-    classes = np.where(words < FREQUENT, words // CLASS_WORDS, words - FREQUENT + FREQUENT_CLASSES)
+    classes = np.where(words < w.frequent, words // w.classes, words - w.frequent + w.classes)
     order = np.argsort(classes.astype(np.int16), kind="stable")
-    classes, states, place, rows = classes[order], states[order], words[order] % CLASS_WORDS, np.arange(len(words))
+    classes, states, place, rows = classes[order], states[order], words[order] % w.classes, np.arange(len(words))
     share = softmax(states @ w.to_class + w.class_bias)
     found, back = share[rows, classes], None
     if step:
@@ -88,7 +106,7 @@ def predict(w: Weights, states: np.ndarray, words: np.ndarray, step: Weights | N
         step.to_class += states.T @ share
         step.class_bias += np.ones(len(share), np.float32) @ share
         back = share @ w.to_class.T
-    ends = np.searchsorted(classes, np.arange(FREQUENT_CLASSES + 1))
+    ends = np.searchsorted(classes, np.arange(w.classes + 1))
     for c, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
         if a < b:
             some, inside = (rows[: b - a], place[a:b]), states[a:b]
@@ -112,9 +130,10 @@ def windows(w: Weights, words: np.ndarray, owner: np.ndarray, length: int) -> It
     state = np.zeros((words.shape[1], HIDDEN), np.float32)
     for first in range(0, len(words), length):
         window = slice(first, min(first + length, len(words)))
-        table = w.embedding @ w.into + w.gate_bias
+        used, place = np.unique(before[window], return_inverse=True)
+        table = w.embedding[used] @ w.into + w.gate_bias
         kept, states = [], []
-        for word, start in zip(before[window], starts[window], strict=True):
+        for word, start in zip(place.reshape(before[window].shape), starts[window], strict=True):
             state = np.where(start[:, None], np.float32(0), state)
             given, again = table[word], state @ w.again
             gates = 0.5 * np.tanh(0.5 * (given[:, : 2 * HIDDEN] + again[:, : 2 * HIDDEN])) + 0.5
@@ -148,9 +167,11 @@ def learn(w: Weights, seen: np.ndarray, texts: list[np.ndarray], most_lanes: int
     most_lanes = min(most_lanes, max(8, total // (200 * length)))
     part = max(length, total // (4 * most_lanes))
     words, owner = lanes([some for text in texts for some in np.split(text, range(part, len(text), part))], most_lanes)
-    step = Weights(np.zeros(SIZE, np.float32))
+    step = Weights(np.zeros(len(w.vector), np.float32), w.classes)
+    # Few words occur in a window, so only their embeddings are changed; these come first in the vector.
+    seen_words, rest = seen[: w.embedding.size].reshape(w.embedding.shape), slice(w.embedding.size, None)
     for window, before, starts, kept, states in windows(w, words, owner, length):
-        step.vector[:] = 0
+        step.vector[rest] = 0
         there = owner[window] >= 0
         n = np.count_nonzero(there)
         back = np.zeros_like(states)
@@ -174,7 +195,10 @@ def learn(w: Weights, seen: np.ndarray, texts: list[np.ndarray], most_lanes: int
         step.into += w.embedding[used].T @ gates
         order = np.argsort(used, kind="stable")
         numbers, first = np.unique(used[order], return_index=True)
-        step.embedding[numbers] += np.add.reduceat((gates @ w.into.T)[order], first)
-        step.vector /= max(n, 1)
-        seen += step.vector**2
-        w.vector -= rate * step.vector / np.sqrt(seen)
+        moved = np.add.reduceat((gates @ w.into.T)[order], first) / max(n, 1)
+        seen_words[numbers] += moved**2
+        w.embedding[numbers] -= rate * moved / np.sqrt(seen_words[numbers])
+        moved = step.vector[rest]
+        moved /= max(n, 1)
+        seen[rest] += moved**2
+        w.vector[rest] -= rate * moved / np.sqrt(seen[rest])

@@ -68,3 +68,13 @@ def test_rare_words_are_looked_up(spark, monkeypatch):
     for a, b in zip(sorted(whole), sorted(joined), strict=True):
         assert (a.doc_id, a.n_known) == (b.doc_id, b.n_known) and a.base_score == pytest.approx(b.base_score)
     assert language_model.score_texts(documents(spark, [])).count() == 0
+
+
+def test_network_grows_with_the_vocabulary(spark, monkeypatch):
+    sizes, initial = [], recurrent.initial
+    monkeypatch.setattr(recurrent, "initial", lambda counts: sizes.append(np.count_nonzero(counts[: -recurrent.ENDING_CLASSES])) or initial(counts))
+    for n in (100, 20_000):
+        rows = [(i, " ".join(f"word{j}" for j in range(i % 100, n, 100))) for i in range(300)]
+        assert all(r.score < 0 for r in language_model.score_texts(documents(spark, rows)).collect())
+    # All words of the small vocabulary have outputs of their own, and over 8,000 of the large one.
+    assert sizes[0] == 101 and sizes[1] > 8000

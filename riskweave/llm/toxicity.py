@@ -27,6 +27,8 @@ WIDTHS, FILTERS, DIMENSIONS = (1, 2, 3), 4, 8
 STARTS = {w: FILTERS * sum(WIDTHS[:i]) for i, w in enumerate(WIDTHS)}
 #: Labelled texts that the network is fitted on, at most, and the most words that one of them may have.
 FITTED_ROWS, FITTED_WORDS = 8000, 50_000
+#: Log-odds are counted in steps of this size to find thresholds.
+BIN = 0.02
 #: Letters, digits and all bytes beyond ASCII make up words; A-Z become lower case.
 WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
 
@@ -142,11 +144,14 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, least_texts: int = 4, epoc
     return net
 
 
-def best_cut(log_odds: np.ndarray, toxic: np.ndarray) -> float:
-    """The log-odds that separate toxic texts best: the middle of all cuts whose F1 is within 1% of the highest."""
-    order = np.argsort(-log_odds)
+def best_cut(log_odds: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
+    """The log-odds that separate toxic texts best: the middle of all cuts whose F1 is within 1% of the highest.
+
+    ``toxic`` and ``texts`` are the numbers of toxic and of all texts with these log-odds.
+    """
+    order = np.argsort(-log_odds, kind="stable")
     s, hits = log_odds[order], np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(s) + 1) + toxic.sum())
+    f1 = 2 * hits / (np.cumsum(texts[order]) + toxic.sum())
     good = np.flatnonzero(f1 >= 0.99 * f1.max())
     return float((s[good[0]] + s[min(good[-1] + 1, len(s) - 1)]) / 2)
 
@@ -160,37 +165,55 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         rows: int = FITTED_ROWS, words: int = FITTED_WORDS, least_toxic: int = 15) -> Network:
     """Train on at most ``rows`` labelled documents (``doc_id``, ``toxic``), chosen by hash.
 
-    Every fifth of them only sets thresholds. Scores are shifted so that the
-    common threshold is 0.5. It also holds for a language that is unknown or
-    has fewer than ``least_toxic`` toxic texts among those. Longer texts than ``words`` are scored but not learned from.
+    All others that may be learned from, a fifth at least, set the thresholds.
+    Scores are shifted so that the common threshold is 0.5. It also holds for
+    a language that is unknown or has fewer than ``least_toxic`` toxic texts
+    among those. Longer texts than ``words`` are scored but not trained on.
     """
     known = labels.filter("toxic is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.max("toxic").alias("toxic"))
-    sample = known.filter(learned_from(id_col) & F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(rows)
+    known = known.filter(learned_from(id_col) & F.col(id_col).isNotNull())
+    sample = known.filter(F.pmod(F.xxhash64(id_col), F.lit(5)) != 4).orderBy(F.xxhash64(id_col), id_col).limit(rows)
 
     def hashed(batch: pa.RecordBatch) -> dict:
         texts = [word_hashes(text) for text in as_bytes(batch.column(0))]
         return {"words": pa.array([t.view(np.int32) if len(t) <= words else None for t in texts], pa.list_(pa.int32())),
-                "lang": batch.column(1), "toxic": batch.column(2)}
+                "toxic": batch.column(1), "place": batch.column(2)}
 
-    chosen = docs.join(F.broadcast(sample), id_col).select(text_col, F.col(lang_col).cast("string"), F.col("toxic").cast("int"), F.xxhash64(id_col, text_col).alias("place"))
-    found = map_batches(chosen, lambda b: hashed(b) | {"place": b.column(3)}, "words array<int>, lang string, toxic int, place long")
+    chosen = docs.join(F.broadcast(sample), id_col).select(text_col, F.col("toxic").cast("int"), F.xxhash64(id_col, text_col).alias("place"))
+    found = map_batches(chosen, hashed, "words array<int>, toxic int, place long")
     found = found.filter("words is not null").toArrow().sort_by("place")
     flat = found["words"].combine_chunks()
     texts = [np.asarray(t.values, np.int32).view(np.uint32) for t in flat]
-    toxic, langs = found["toxic"].to_numpy() > 0, np.array(found["lang"].to_pylist(), object)
-    apart = np.arange(len(texts)) % 5 == 4
-    net = train([t for t, a in zip(texts, apart, strict=True) if not a], toxic[~apart])
-    scores, toxic, langs = net.scores([t for t, a in zip(texts, apart, strict=True) if a]), toxic[apart], langs[apart]
-    log_odds = np.log(scores / (1 - scores))
-    common = best_cut(log_odds, toxic) if toxic.sum() >= least_toxic else 0.0
+    net = train(texts, found["toxic"].to_numpy() > 0)
+
+    counts = score_counts(docs, known.join(F.broadcast(sample.select(id_col)), id_col, "left_anti"), net, id_col, text_col, lang_col)
+    log_odds, toxic, n = counts["bin"].to_numpy() * BIN, counts["toxic"].to_numpy(), counts["texts"].to_numpy()
+    langs = np.array(counts["lang"].to_pylist(), object)
+    common = best_cut(log_odds, toxic, n) if toxic.sum() >= least_toxic else 0.0
     net.prior -= common
     net.thresholds[None] = 0.5
     for lang in {x for x in langs if x is not None}:
-        if toxic[langs == lang].sum() >= least_toxic:
-            net.thresholds[lang] = float(1 / (1 + np.exp(common - best_cut(log_odds[langs == lang], toxic[langs == lang]))))
+        own = langs == lang
+        if toxic[own].sum() >= least_toxic:
+            net.thresholds[lang] = float(1 / (1 + np.exp(common - best_cut(log_odds[own], toxic[own], n[own]))))
     return net
 
 
+def score_counts(docs: DataFrame, known: DataFrame, net: Network, id_col: str, text_col: str, lang_col: str) -> pa.Table:
+    """How many of the ``known`` documents, and how many toxic ones, each language has by log-odds (``bin``)."""
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        scores = net.scores(list(_hashes(batch.column(1))))
+        return {id_col: batch.column(0), "lang": batch.column(2), "bin": pa.array(np.rint(np.log(scores / (1 - scores)) / BIN).astype(np.int32))}
+
+    # Texts stay where they are. Rows are summed up before the join, so an identifier that many share is no large group.
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.filter(learned_from(id_col) & F.col(id_col).isNotNull()).select(id_col, text_col, F.col(lang_col).cast("string"))
+    found = map_batches(texts, compute, f"{id_col} {kind}, lang string, bin int").groupBy(id_col, "lang", "bin").agg(F.count("*").alias("texts"))
+    toxic = F.sum(F.when(F.col("toxic").cast("int") > 0, F.col("texts")).otherwise(0))
+    return found.join(known, id_col).groupBy("lang", "bin").agg(toxic.alias("toxic"), F.sum("texts").alias("texts")).toArrow()
+
+
 def score(docs: DataFrame, net: Network, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``toxic`` (whether it reaches the threshold of its language).
 

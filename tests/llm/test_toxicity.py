@@ -42,3 +42,9 @@ def test_odd_texts_and_missing_labels(spark):
         rows = toxicity.document_scores(documents(spark, ODD_TEXTS), none).collect()
         assert len(rows) == len(ODD_TEXTS) and not any(r.predicted for r in rows)
     assert toxicity.document_scores(documents(spark, []), labels).count() == 0
+
+
+def test_all_labelled_texts_set_thresholds(spark):
+    docs, labels = labelled(spark)
+    # Few texts are trained on, but the others are enough for a threshold of each language.
+    assert set(toxicity.fit(docs, labels, rows=200).thresholds) == {None, "en", "fr"}

@@ -3,7 +3,8 @@
 The whole corpus gives each language a reference: how often each class of
 characters and each of its most common words occurs. A document is dropped
 if the Jensen-Shannon distance of either histogram from the reference is too
-large. Short texts are let through, as chance alone moves theirs that far.
+large. A text of unknown language is held against the language with the
+nearest words. Short texts are let through, as chance alone moves theirs that far.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ for _byte in range(256):
     _is = ("a" <= _c <= "z", "A" <= _c <= "Z", "0" <= _c <= "9", _byte in SPACES, _byte in SYMBOLS, _byte < 128, _byte >= 192)
     if any(_is):
         CLASS_OF[_byte, _is.index(True)] = 1
-#: Languages with a reference of their own, at most; the rest are held against that of all texts.
-MOST_LANGUAGES = 200
 
 
 def distance(found: np.ndarray, reference: np.ndarray) -> float:
@@ -42,7 +41,7 @@ def distance(found: np.ndarray, reference: np.ndarray) -> float:
 
 
 def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", common_words: int = 100) -> dict:
-    """By language (None: all texts): counts of the character classes, of the common words, and of all others."""
+    """By language (None: texts without one): counts of the character classes, of the common words, and of all others."""
 
     def count(batch: pa.RecordBatch) -> dict:
         words, letters = defaultdict(Counter), defaultdict(lambda: np.zeros(len(CLASSES), np.int64))
@@ -62,19 +61,51 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     totals = counted.filter(~is_class).groupBy("lang").agg(F.sum("n").alias("n"))
     top = by_lang.withColumn("place", place).filter(F.col("place") <= common_words).drop("place")
     found: dict = defaultdict(lambda: {"classes": dict.fromkeys(CLASSES, 0), "words": Counter(), "all": 0})
-    largest = [row.lang for row in totals.orderBy(F.col("n").desc(), "lang").limit(MOST_LANGUAGES).collect()]
-    for row in top.unionByName(totals.withColumn("word", F.lit(None).cast("binary"))).filter(F.col("lang").isin([x for x in largest if x is not None]) | F.col("lang").isNull()).collect():
-        for lang in {row.lang, None}:
-            if row.word is None:
-                found[lang]["all"] += row.n
-            elif row.word[:1] == b" ":
-                found[lang]["classes"][row.word[1:].decode()] += row.n
-            else:
-                found[lang]["words"][bytes(row.word)] += row.n
+    for row in top.unionByName(totals.withColumn("word", F.lit(None).cast("binary"))).collect():
+        if row.word is None:
+            found[row.lang]["all"] += row.n
+        elif row.word[:1] == b" ":
+            found[row.lang]["classes"][row.word[1:].decode()] += row.n
+        else:
+            found[row.lang]["words"][bytes(row.word)] += row.n
     return {lang: {"classes": np.array(list(r["classes"].values())), "place": {w: i for i, w in enumerate(r["words"])},
                    "words": np.array([*r["words"].values(), r["all"] - sum(r["words"].values())])} for lang, r in found.items()}
 
 
+def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """What shares ``p`` and ``q`` of the same words add to the square of the Jensen-Shannon distance."""
+    m = (p + q) / 2
+    part = lambda x: x * np.log2(np.where(x > 0, x / np.where(m > 0, m, 1), 1))
+    return (part(p) + part(q)) / 2
+
+
+class Nearest:
+    """Finds the language whose common words are nearest to a text's, by looking only at the words that they share."""
+
+    def __init__(self, known: dict):
+        self.langs = sorted(lang for lang, r in known.items() if lang is not None and r["words"].sum())
+        found = defaultdict(list)
+        self.others, self.common = np.zeros((2, len(self.langs)))
+        for i, lang in enumerate(self.langs):
+            share = known[lang]["words"] / known[lang]["words"].sum()
+            self.others[i], self.common[i] = share[-1], share[:-1].sum()
+            for word, place in known[lang]["place"].items():
+                found[word].append((i, share[place]))
+        self.shares = {word: tuple(map(np.array, zip(*rows, strict=True))) for word, rows in found.items()}
+
+    def find(self, words: list[bytes]) -> str | None:
+        """None if no language is known."""
+        if not self.langs:
+            return None
+        shared = [(*self.shares[word], n / len(words)) for word, n in Counter(words).items() if word in self.shares]
+        far, rest = self.common / 2, np.ones(len(self.langs))
+        if shared:
+            lang, q, p = (np.concatenate(x) for x in zip(*((i, q, np.full(len(i), p)) for i, q, p in shared), strict=True))
+            far = far + np.bincount(lang, divergence(p, q) - q / 2, minlength=len(rest))
+            rest -= np.bincount(lang, p, minlength=len(rest))
+        return self.langs[int(np.argmin(far + divergence(np.maximum(rest, 0), self.others)))]
+
+
 def repeated_words(words: list[bytes], window: int = 5) -> int:
     """Words in windows that occur twice or more in the text."""
     n = len(words) - window + 1
@@ -100,19 +131,21 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     ``base_failed``: fewer than 10 words, or over a fifth of them in
     repeated windows. ``kept``: not failed, and, from ``least_words`` words,
     both distances within their limits. Null texts are empty and fail. Texts
-    without a known language are held against all texts.
+    without a language are held against the nearest one, or against each other
+    if no text has a language.
     """
     known = references(docs, text_col, lang_col)
+    nearest = Nearest(known)
 
     def compute(batch: pa.RecordBatch) -> dict:
         columns = defaultdict(list)
         for text, lang in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
-            reference = known.get(lang) or known[None]
-            words, letters = text.split(), np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+            words, lower, letters = text.split(), text.lower().split(), np.bincount(np.frombuffer(text, np.uint8), minlength=256)
             classes = letters @ CLASS_OF
             lines = [line for line in text.split(b"\n") if line.split()]
+            reference = known[nearest.find(lower) if lang is None else lang]
             place, others = reference["place"], len(reference["place"])
-            common = np.bincount(np.fromiter((place.get(w, others) for w in text.lower().split()), np.int64, len(words)), minlength=others + 1)
+            common = np.bincount(np.fromiter((place.get(w, others) for w in lower), np.int64, len(words)), minlength=others + 1)
             for name, value in (
                 ("n_words", len(words)), ("word_chars", int(classes.sum() - classes[CLASSES.index("space")])),
                 ("n_symbols", int(letters[list(SYMBOLS)].sum())), ("n_dup_lines", len(lines) - len(set(lines))),

@@ -54,3 +54,18 @@ def test_counts_and_verdicts(spark):
     assert all(r.kept for r in found if r.doc_id and 100 <= r.doc_id < 300 and not r.base_failed)
     assert not any(r.kept for r in found if r.doc_id in (900, 901))
     assert quality.judge(documents(spark, [])).count() == 0
+
+
+def test_texts_without_a_language_and_many_languages(spark):
+    rng = random.Random(8)
+    # Made-up languages, each with common words of its own.
+    prose = lambda lang: " ".join(f"{lang}{chr(97 + rng.randrange(5))}" if rng.random() < 0.5 else f"{lang}rare{chr(97 + rng.randrange(26))}" for _ in range(150))
+    names = [f"{a}{b}" for a in "bcdfghklmnprst" for b in "aeiouvwxyzjqbcd"]
+    docs = documents(spark, []).select("doc_id", "text", "lang")
+    rows = [(3 * i + j, prose(name), name if j < 2 else None) for i, name in enumerate(names) for j in range(3)]
+    found = quality.judge(docs.unionByName(spark.createDataFrame(rows, docs.schema))).collect()
+    assert len(names) > 200 and len(found) == len(rows)
+    assert all(r.kept for r in found if not r.base_failed)
+    known = quality.references(spark.createDataFrame(rows, docs.schema))
+    nearest = quality.Nearest(known)
+    assert [nearest.find(text.encode().split()) for _, text, lang in rows if lang is None] == names

@@ -72,7 +72,7 @@ def anchors(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     for start, text in zip(starts, texts, strict=False):
         real[start : start + len(text)] = True
     whole = np.concatenate([[0], np.cumsum(real)])
-    for first in range(AROUND, starts[-1], SEGMENT):
+    for first in range(AROUND, starts[-1] - AROUND, SEGMENT):  # the last text ends there
         stop = min(first + SEGMENT, starts[-1] - AROUND)  # passages that start here
         at = np.arange(first - BEFORE, min(stop + BEFORE, len(joined) - PASSAGE))  # q-grams that belong to them
         codes = (joined[at[0] - BEFORE : at[-1] + PASSAGE].astype(np.uint64) + np.uint64(1)) * real[at[0] - BEFORE : at[-1] + PASSAGE]

@@ -42,3 +42,11 @@ def test_long_and_empty(spark):
     found = repeats.removal_digests(documents(spark, ODD_TEXTS)).collect()
     assert len(found) == len(ODD_TEXTS) and not any(r.n_removed for r in found)
     assert repeats.removal_digests(documents(spark, [])).count() == 0
+
+
+def test_texts_that_end_near_the_end_of_a_segment(monkeypatch):
+    monkeypatch.setattr(repeats, "SEGMENT", 300)
+    text = bytes(random.Random(3).choices(b"abcdefgh", k=700))
+    for n in range(50, 700):
+        found = {(int(a), int(g)) for _, at, gram, _ in repeats.anchors([text[:n]]) for a, g in zip(at, gram, strict=True)}
+        assert found and max(a for a, _ in found) <= n - repeats.GRAM

@@ -8,7 +8,9 @@ into buckets by q-gram. A bucket is split by the identifiers of the bytes
 around the anchors, which cover all passages that contain it. Where the
 surroundings agree, everything there repeats; only where a q-gram has
 different surroundings are the single passages compared, in a second
-refinement.
+refinement. There, a q-gram that very many anchors share is not compared in
+one place: its passages are named, and partial minimums find the first
+document of each name.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ AROUND = BEFORE + PASSAGE
 #: Text positions that are named at a time.
 SEGMENT = 1 << 20
 LAST = (1 << 63) - 1
+#: Undecided anchors of one q-gram that are compared in one place, at most.
+CROWDED = 20_000
 
 
 def join_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -200,9 +204,8 @@ def second_refinement(docs: DataFrame, undecided: DataFrame) -> DataFrame:
         if left is not None:
             yield from runs(left)
 
-    def runs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not table.num_rows:
-            return
+    def passages(table: pa.Table) -> tuple[np.ndarray, ...]:
+        """Document, print and place of each anchor; anchor, number and identifier of each whole passage around them."""
         doc, prints, at = (table[c].to_numpy() for c in ("doc", "print", "at"))
         before = np.minimum(at, BEFORE)
         codes = np.zeros((len(at), AROUND), np.uint64)
@@ -211,7 +214,13 @@ def second_refinement(docs: DataFrame, undecided: DataFrame) -> DataFrame:
         passage = names(codes, PASSAGE)[0]
         whole = (codes[:, :PLACES] > 0) & (codes[:, PASSAGE - 1 :] > 0)
         row, place = np.nonzero(whole)
-        named, owner = passage[row, place], doc[row]
+        return doc, prints, at, row, place, passage[row, place]
+
+    def runs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not table.num_rows:
+            return
+        doc, prints, at, row, place, named = passages(table)
+        owner = doc[row]
         order = np.lexsort((owner, named))
         new = np.concatenate([[True], named[order][1:] != named[order][:-1]]) if len(order) else np.zeros(0, bool)
         repeated = np.zeros((len(at), PLACES + 2), np.int8)
@@ -223,12 +232,27 @@ def second_refinement(docs: DataFrame, undecided: DataFrame) -> DataFrame:
         first = at[row] - BEFORE
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[row], prints[row], first + start, first + stop - 1 + PASSAGE)], names=["doc", "print", "start", "stop"])
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(first, CROWDED) for whole in batches for first in range(0, whole.num_rows, CROWDED)):
+            doc, prints, at, row, place, named = passages(pa.Table.from_batches([batch]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (named.view(np.int64), doc[row], prints[row], at[row] - BEFORE + place)], names=["name", "doc", "print", "start"])
+
     places = undecided.groupBy("doc", "print").agg(F.collect_list("at").alias("places"))
-    return (
+    around = written(
         map_batches(docs.select("doc", "print", "text").dropDuplicates(["doc", "print"]).join(places, ["doc", "print"]), surroundings,
-                    "gram long, doc long, print long, at long, around binary")
+                    "gram long, doc long, print long, at long, around binary"), "repeats")
+    crowded = written(around.groupBy("gram").count().filter(F.col("count") > CROWDED).select("gram"), "repeats")
+    few = (
+        around.join(F.broadcast(crowded), "gram", "left_anti")
         .repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc long, print long, start long, stop long")
     )
+    if crowded.isEmpty():
+        return few
+    named = around.join(F.broadcast(crowded), "gram", "left_semi").mapInArrow(name, "name long, doc long, print long, start long")
+    firsts = written(named.groupBy("name").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").select("name", "first"), "repeats")
+    later = named.join(firsts, "name").filter("doc > first").select("doc", "print", "start", (F.col("start") + PASSAGE).alias("stop"))
+    return few.unionByName(later)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -50,3 +50,18 @@ def test_texts_that_end_near_the_end_of_a_segment(monkeypatch):
     for n in range(50, 700):
         found = {(int(a), int(g)) for _, at, gram, _ in repeats.anchors([text[:n]]) for a, g in zip(at, gram, strict=True)}
         assert found and max(a for a, _ in found) <= n - repeats.GRAM
+
+
+def test_line_that_very_many_documents_share(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    rng = random.Random(4)
+    words = lambda n: "".join(rng.choice(["the ", "of ", "and ", "xy", "tion ", "q"]) for _ in range(n))
+    line = words(40)
+    rows = [(i, words(20) + line[rng.randint(0, 9):] + words(20)) for i in range(200)]
+    written = repeats.written
+    monkeypatch.setattr(repeats, "written", lambda df, job: compared.append(written(df, job)) or compared[-1])
+    found = repeats.removal_digests(documents(spark, rows).repartition(5)).collect()
+    assert sorted((r.doc_id, *r[1:]) for r in found) == sorted(plain(rows))
+    # The passages of the line were named and counted, not compared in one place.
+    assert any(df.columns == ["name", "first"] and df.count() for df in compared)

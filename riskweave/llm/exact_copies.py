@@ -1,10 +1,10 @@
-"""Exact copies of texts, found by merging sorted runs of digests as a tree.
+"""Exact copies of texts, found by grouping their digests.
 
 Each partition of the corpus makes one run: its distinct digests with the
 identifier to keep and the number of copies. In every round the runs of
-``FAN_IN`` neighbours are merged, and equal digests leave one entry, until a
-single run is left for each range of digests. A text that fills a third of
-the corpus is therefore one entry per run and never a large group.
+``FAN_IN`` neighbours are grouped by digest, and equal digests leave one
+entry, until a single run is left. A text that fills a third of the corpus is
+therefore one entry per run and never a large group.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.texts import ROW, as_bytes, map_batches, numbered
 from riskweave.session import written
 
-#: Runs that meet in one merge.
+#: Runs that are grouped together in a round.
 FAN_IN = 16
 
 

@@ -177,11 +177,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def hashed(batch: pa.RecordBatch) -> dict:
         texts = [word_hashes(text) for text in as_bytes(batch.column(0))]
         return {"words": pa.array([t.view(np.int32) if len(t) <= words else None for t in texts], pa.list_(pa.int32())),
-                "toxic": batch.column(1), "place": batch.column(2)}
+                "toxic": batch.column(1), "place": batch.column(2), "id": batch.column(3)}
 
-    chosen = docs.join(F.broadcast(sample), id_col).select(text_col, F.col("toxic").cast("int"), F.xxhash64(id_col, text_col).alias("place"))
-    found = map_batches(chosen, hashed, "words array<int>, toxic int, place long")
-    found = found.filter("words is not null").toArrow().sort_by("place")
+    chosen = docs.join(F.broadcast(sample), id_col).select(text_col, F.col("toxic").cast("int"), F.xxhash64(id_col, text_col).alias("place"), F.xxhash64(id_col).alias("id"))
+    found = map_batches(chosen, hashed, "words array<int>, toxic int, place long, id long").filter("words is not null")
+    # An identifier may be on any number of rows; one of them is enough.
+    one = found.groupBy("id").agg(F.min(F.struct("place", "words", "toxic")).alias("one"))
+    found = one.select("one.*").toArrow().sort_by("place")
     flat = found["words"].combine_chunks()
     texts = [np.asarray(t.values, np.int32).view(np.uint32) for t in flat]
     net = train(texts, found["toxic"].to_numpy() > 0)

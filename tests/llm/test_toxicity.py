@@ -48,3 +48,14 @@ def test_all_labelled_texts_set_thresholds(spark):
     docs, labels = labelled(spark)
     # Few texts are trained on, but the others are enough for a threshold of each language.
     assert set(toxicity.fit(docs, labels, rows=200).thresholds) == {None, "en", "fr"}
+
+
+def test_repeated_identifier_is_trained_on_once(spark, monkeypatch):
+    docs, labels = labelled(spark, 200)
+    sizes, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: sizes.append(len(texts)) or train(texts, toxic))
+    toxicity.fit(docs, labels)
+    for i in range(0, 200, 20):
+        docs = docs.unionByName(docs.sparkSession.range(100).selectExpr(f"{i}L as doc_id", "concat('text ', id) as text", "'en' as lang"))
+    toxicity.fit(docs, labels)
+    assert sizes[0] == sizes[1] <= 200

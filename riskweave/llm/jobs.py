@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bpe, exact_copies, language_model, mixing, near_copies, quality, repeats, toxicity, url_filter
+from riskweave.llm import (
+    bpe, exact_copies, filter_audit, language_model, mixing, near_copies, quality, quality_classifier, repeats, toxicity, url_filter,
+)
 from riskweave.llm.texts import ROW
 
 
@@ -69,3 +71,13 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses if passages of 50 bytes stay only in the first document that has them."""
     return repeats.removal_digests(table(spark, data_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each order, by language."""
+    return filter_audit.audit_orders(filter_audit.failure_cells(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, by a discriminant fitted on the labelled ones."""
+    return quality_classifier.document_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm import (
-    bpe, exact_copies, filter_audit, language_model, mixing, near_copies, quality, quality_classifier, repeats, toxicity, url_filter,
+    bpe, exact_copies, filter_audit, language_model, mixing, near_copies, quality, quality_classifier,
+    repeats, toxicity, url_filter,
 )
 from riskweave.llm.texts import ROW
 

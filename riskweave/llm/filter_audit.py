@@ -37,7 +37,8 @@ WITH RECURSIVE orders (part, filter_order, step, filter, applied, kept, removed,
         aggregate(c.cells, 0L, (n, x) -> n + if(x.mask = f.bit, x.documents, 0L)),
         aggregate(c.cells, 0L, (n, x) -> n + if(x.mask & f.bit > 0 AND x.mask & o.applied = 0, x.good, 0L)),
         aggregate(c.cells, 0L, (n, x) -> n + if(x.mask & f.bit > 0 AND x.mask & o.applied = 0, x.toxic, 0L))
-    FROM orders o JOIN {filters} f ON o.applied & f.bit = 0 JOIN {cells} c ON c.part = o.part
+    FROM orders o JOIN {cells} c ON c.part = o.part LATERAL VIEW inline(c.filters) f AS filter, bit
+    WHERE o.applied & f.bit = 0
 )
 SELECT * FROM orders WHERE step > 0
 """
@@ -100,12 +101,13 @@ def audit_orders(cells: DataFrame, filters: str = FILTERS) -> DataFrame:
     filter's ``removed`` summed over all orders.
     """
     spark = cells.sparkSession
-    packed = written(cells.groupBy("part").agg(F.collect_list(F.struct("mask", "documents", "good", "toxic")).alias("cells")), "filter-audit")
-    letters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(filters)], "filter string, bit int")
+    letters = F.array(*(F.struct(F.lit(letter).alias("filter"), F.lit(1 << i).alias("bit")) for i, letter in enumerate(filters)))
+    packed = cells.groupBy("part").agg(F.collect_list(F.struct("mask", "documents", "good", "toxic")).alias("cells"))
+    packed = written(packed.withColumn("filters", letters), "filter-audit")
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")  # rows grow with the parts: 326 each for five filters
     try:
-        steps = written(spark.sql(ORDERS, cells=packed, filters=letters).drop("applied"), "filter-audit")
+        steps = written(spark.sql(ORDERS, cells=packed).drop("applied"), "filter-audit")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     orders = steps.filter(F.col("step") == len(filters)).select(

@@ -30,20 +30,19 @@ def _order():
     return [F.desc("n"), F.asc("value")]
 
 
-def topk_values(events: DataFrame, ks: Mapping[str, int]) -> DataFrame:
-    """Per column, the K non-null values with the most rows: (attr, value, n, rank).
+def _first_ranked(counts: DataFrame, ks: Mapping[str, int]) -> DataFrame:
+    """``counts`` (attr, value, n) cut to the K most frequent values of each column, with their ``rank``.
 
-    The per-column window is fed by the aggregated counts and is limited to K
-    rows per column on each task before its shuffle.
+    One window serves all columns; each task passes on at most the largest K rows of a column.
     """
-    counts = _value_counts(events, list(ks))
-    parts = []
-    for c, k in ks.items():
-        parts.append(top_n_per_group(counts.where(F.col("attr") == c), ["attr"], _order(), int(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("attr", "value", "n", "rank")
+    top = top_n_per_group(counts, ["attr"], _order(), max(map(int, ks.values())))
+    limits = ", ".join(f"'{c}', {int(k)}" for c, k in ks.items())
+    return top.where(F.col("rank") <= F.expr(f"map({limits})[attr]"))
+
+
+def topk_values(events: DataFrame, ks: Mapping[str, int]) -> DataFrame:
+    """Per column, the K non-null values with the most rows: (attr, value, n, rank)."""
+    return _first_ranked(_value_counts(events, list(ks)), ks).select("attr", "value", "n", "rank")
 
 
 def ranked_values(events: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,20 +92,11 @@ def shared_topk_values(events: DataFrame, ks: Mapping[str, int]) -> DataFrame:
         F.sum("n").alias("n_all"),
     )
     shared = by_value.where((F.col("n_test") > 0) & (F.col("n_train") > 0))
-    n_shared = shared.groupBy("attr").agg(F.count(F.lit(1)).alias("__s"))
-    parts = []
-    for c, k in ks.items():
-        sh = top_n_per_group(shared.where(F.col("attr") == c).withColumnRenamed("n_test", "n"),
-                             ["attr"], _order(), int(k)).withColumnRenamed("n", "n_test")
-        fb = top_n_per_group(by_value.where(F.col("attr") == c).withColumnRenamed("n_all", "n"),
-                             ["attr"], _order(), int(k)).drop("n")
-        fb = fb.join(F.broadcast(n_shared), "attr", "left_anti")
-        parts.append(sh.select("attr", "value", "n_test", "rank"))
-        parts.append(fb.select("attr", "value", "n_test", "rank"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with_shared = shared.select("attr").distinct()  # at most one row for each column
+    alone = by_value.join(F.broadcast(with_shared), "attr", "left_anti")
+    ranked = _first_ranked(
+        shared.withColumn("n", F.col("n_test")).unionByName(alone.withColumn("n", F.col("n_all"))), ks)
+    return ranked.select("attr", "value", "n_test", "rank")
 
 
 def bucket_long(events: DataFrame, vocabulary: DataFrame, columns: Sequence[str],

@@ -93,17 +93,13 @@ def hot_identifiers(events: DataFrame, columns: Sequence[str], top: int = 20) ->
     ).select(SPLIT, "attr", "value", "n_users", "n_events", "rank")
 
 
-def _user_presence(events: DataFrame, names: Sequence, name_cols: Sequence[str]) -> DataFrame:
-    """One row per (split, uid) and listed column (or column pair), no statistics.
+def _user_presence(events: DataFrame, names: Sequence[str], name_col: str) -> DataFrame:
+    """One row per (split, uid) and listed column, no statistics.
 
     Built by exploding a literal list next to the distinct users, so it needs
     no join; its rows give users with only null values their defaults.
     """
-    if len(name_cols) == 1:
-        arr = F.array(*[F.lit(n) for n in names])
-        return events.select(SPLIT, UID).distinct().select(SPLIT, UID, F.explode(arr).alias(name_cols[0]))
-    arr = F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(n, name_cols)]) for n in names])
-    return events.select(SPLIT, UID).distinct().select(SPLIT, UID, F.inline(arr))
+    return events.select(SPLIT, UID).distinct().select(SPLIT, UID, F.explode(F.array(*[F.lit(n) for n in names])).alias(name_col))
 
 
 def user_degree_rollup(events: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,7 +115,7 @@ def user_degree_rollup(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     edges = long.select(SPLIT, UID, "attr", "value").distinct()
     linked = edges.join(written(deg, "value-statistics"), [SPLIT, "attr", "value"]).select(SPLIT, UID, "attr", "n_events", "n_users")
-    present = _user_presence(events, list(columns), ["attr"]).select(
+    present = _user_presence(events, columns, "attr").select(
         SPLIT, UID, "attr", F.lit(None).cast("long").alias("n_events"), F.lit(None).cast("long").alias("n_users")
     )
     return (
@@ -146,52 +142,52 @@ def canonical_pairs(pairs: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
     return out
 
 
-def _directions(pairs: Sequence[tuple[str, str]]) -> list[tuple[str, str, int]]:
-    """Canonical pairs with the listed directions as bits: 1 for (ca, cb), 2 for (cb, ca)."""
-    wanted = set(pairs)
-    return [(a, b, (1 if (a, b) in wanted else 0) | (2 if (b, a) in wanted else 0))
-            for a, b in canonical_pairs(pairs)]
+def _entry(values: Sequence[str | int | None], place: str) -> Column:
+    """The entry of a literal list at the column ``place``, counted from 0."""
+    parts = ", ".join("NULL" if v is None else repr(v) for v in values)
+    return F.expr(f"get(array({parts}), {place})")
 
 
-def _pair_rows(events: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str]) -> DataFrame:
-    """``keys + (ca, cb, dir, x, y)`` for every different event and canonical pair with a value."""
-    arr = F.array(*[
-        F.struct(F.lit(a).alias("ca"), F.lit(b).alias("cb"), F.lit(d).alias("dir"),
-                 F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y"))
-        for a, b, d in _directions(pairs)
-    ])
-    used = sorted({c for a, b, _ in _directions(pairs) for c in (a, b)} - set(keys))
-    return events.select(*keys, *used).distinct().select(*keys, F.inline(arr)).where(F.col("x").isNotNull() | F.col("y").isNotNull())
+def _value_pairs(events: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str]) -> DataFrame:
+    """Distinct ``keys + (pair, x, y)``; ``pair`` is a place in ``canonical_pairs(pairs)``.
+
+    One short number stands for both columns, so the rows that every event
+    is multiplied into stay small while they are combined.
+    """
+    canon = canonical_pairs(pairs)
+    used = sorted({c for pair in canon for c in pair})
+    text = spread(events.select(*keys, *[F.col(c).cast("string").alias(c) for c in used]))
+    parts = ", ".join(f"{i}, `{a}`, `{b}`" for i, (a, b) in enumerate(canon))
+    rows = text.select(*keys, F.expr(f"stack({len(canon)}, {parts}) AS (pair, x, y)"))
+    return rows.where("x IS NOT NULL OR y IS NOT NULL").distinct()
 
 
 def pair_links(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Distinct ``(split, uid, ca, cb, dir, x, y)``: values x of ca and y of cb on one event.
+    """Distinct ``(split, uid, pair, x, y)``: the values of a column pair on one event.
 
-    One row per unordered column pair (both directions share it; ``dir``
-    says which are listed); rows where both values are null are dropped.
-    Repeated events collapse here.
+    One row per unordered column pair; rows where both values are null are
+    dropped. Repeated events collapse here.
     """
-    return _pair_rows(events, pairs, (SPLIT, UID)).distinct()
+    return _value_pairs(events, pairs, (SPLIT, UID))
+
+
+def pair_link_users(links: DataFrame) -> DataFrame:
+    """Users of each combination of values, those with one null side included."""
+    # Links are distinct, so rows are distinct users.
+    return links.groupBy(SPLIT, "pair", "x", "y").agg(F.count(F.lit(1)).alias("n_users"))
 
 
-def _directed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each listed direction of canonical pair rows as (center, neighbor, value, other)."""
+def _directed(value_pairs: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str]) -> DataFrame:
+    """Each listed direction of value pairs as ``keep + (place, value, other)``; ``place`` is one in ``pairs``."""
+    at = {pair: i for i, pair in enumerate(pairs)}
+    canon = canonical_pairs(pairs)
     both = F.array(
-        F.struct(F.col("ca").alias("center"), F.col("cb").alias("neighbor"),
-                 F.col("x").alias("value"), F.col("y").alias("other"),
-                 ((F.col("dir").bitwiseAND(1)) != 0).alias("__keep")),
-        F.struct(F.col("cb").alias("center"), F.col("ca").alias("neighbor"),
-                 F.col("y").alias("value"), F.col("x").alias("other"),
-                 ((F.col("dir").bitwiseAND(2)) != 0).alias("__keep")),
-    )
-    return (
-        rows.select(*keys, F.inline(both))
-        .where(F.col("__keep") & F.col("value").isNotNull())
-        .drop("__keep")
-    )
+        F.struct(_entry([at.get((a, b)) for a, b in canon], "pair").alias("place"), F.col("x").alias("value"), F.col("y").alias("other")),
+        F.struct(_entry([at.get((b, a)) for a, b in canon], "pair").alias("place"), F.col("y").alias("value"), F.col("x").alias("other")))
+    return value_pairs.select(*keep, F.inline(both)).where("place IS NOT NULL AND value IS NOT NULL")
 
 
-def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataFrame | None = None) -> DataFrame:
+def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per split, ordered pair and non-null centre value: distinct non-null
     neighbour values seen with it (0 when all are null).
 
@@ -199,72 +195,91 @@ def fanout(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataFrame
     so after directing them each (centre value, neighbour value) is one row
     and a plain count of non-null neighbours is the distinct count.
     """
-    rows = links.drop(UID) if links is not None else _pair_rows(events, pairs, (SPLIT,))
-    values = rows.distinct()
-    return (
-        _directed(values, (SPLIT,))
-        .groupBy(SPLIT, "center", "neighbor", "value")
-        .agg(F.count("other").alias("fanout"))
-    )
+    counted = _directed(_value_pairs(events, pairs, (SPLIT,)), pairs, (SPLIT,)).groupBy(SPLIT, "place", "value").agg(F.count("other").alias("fanout"))
+    return counted.select(
+        SPLIT, _entry([a for a, _ in pairs], "place").alias("center"), _entry([b for _, b in pairs], "place").alias("neighbor"), "value", "fanout")
+
 
+def pair_users(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per split, ordered pair and co-occurring non-null values (a, b): distinct
+    users with an event carrying both. Symmetric by construction."""
+    found = pair_link_users(pair_links(events, pairs).where("x IS NOT NULL AND y IS NOT NULL"))
+    return _directed(found, pairs, (SPLIT, "n_users")).select(
+        SPLIT, _entry([a for a, _ in pairs], "place").alias("center"), _entry([b for _, b in pairs], "place").alias("neighbor"),
+        F.col("value").alias("value_a"), F.col("other").alias("value_b"), "n_users")
 
-def _pair_users_canonical(links: DataFrame) -> DataFrame:
-    both = links.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    # links is distinct on (split, uid, ca, cb, x, y), so rows are distinct users.
-    return both.groupBy(SPLIT, "ca", "cb", "dir", "x", "y").agg(F.count(F.lit(1)).alias("n_users"))
 
+def value_statistics(values: DataFrame, combined: DataFrame, pairs: Sequence[tuple[str, str]], neighbors: Sequence[str]) -> DataFrame:
+    """One row per (split, attr, value): ``n_events``, ``n_users`` and its fan-out to each of ``neighbors`` (``fan_0``, ...).
 
-def _orient(df: DataFrame, keep: Sequence[str], value_cols: tuple[str, str] | None = None) -> DataFrame:
-    """Rows keyed by canonical pair (ca, cb) turned into rows of each listed
-    ordered pair, as ``center`` and ``neighbor`` (with the values swapped to
-    match when ``value_cols`` names them)."""
-    def side(c: str, n: str, bit: int, x: str | None, y: str | None):
-        fields = [F.col(c).alias("center"), F.col(n).alias("neighbor")]
-        if value_cols:
-            fields += [F.col(x).alias("value_a"), F.col(y).alias("value_b")]
-        return F.struct(*fields, ((F.col("dir").bitwiseAND(bit)) != 0).alias("__keep"))
+    ``values`` holds each user's events (``n``) per value and ``combined``
+    the value pairs of the split.
+    """
+    place = {c: i for i, c in enumerate(neighbors)}
+    directed = _directed(combined, pairs, (SPLIT,)).select(
+        SPLIT, _entry([a for a, _ in pairs], "place").alias("attr"), "value", F.lit(None).cast("long").alias("n"),
+        F.when(F.col("other").isNotNull(), _entry([place[b] for _, b in pairs], "place")).alias("neighbor"))
+    used = values.select(SPLIT, "attr", "value", "n", F.lit(None).cast("int").alias("neighbor"))
+    return used.unionByName(directed).groupBy(SPLIT, "attr", "value").agg(
+        F.sum("n").alias("n_events"), F.count("n").alias("n_users"),
+        *[F.count(F.when(F.col("neighbor") == i, 1)).alias(f"fan_{i}") for i in range(len(neighbors))])
 
-    x, y = value_cols or (None, None)
-    both = F.array(side("ca", "cb", 1, x, y), side("cb", "ca", 2, y, x))
-    return df.select(*keep, F.inline(both)).where("__keep").drop("__keep")
 
+def user_values(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each (split, uid, attr, value) once, with the user's events that carry it (``n``)."""
+    return long_identifiers(events, columns).groupBy(SPLIT, UID, "attr", "value").agg(F.count(F.lit(1)).alias("n"))
 
-def pair_users(events: DataFrame, pairs: Sequence[tuple[str, str]], links: DataFrame | None = None) -> DataFrame:
-    """Per split, ordered pair and co-occurring non-null values (a, b): distinct
-    users with an event carrying both. Symmetric by construction."""
-    links = links if links is not None else pair_links(events, pairs)
-    canon = _pair_users_canonical(links)
-    return _orient(canon, [SPLIT, "n_users", "dir", "x", "y"], ("x", "y")).select(
-        SPLIT, "center", "neighbor", "value_a", "value_b", "n_users"
-    )
 
+def user_value_rollup(values: DataFrame, statistics: DataFrame, n_neighbors: int, present: DataFrame | None = None) -> DataFrame:
+    """Per split, user and column, sums, maxima and means of the value statistics over the user's distinct values.
 
-def user_fanout_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
-                       links: DataFrame | None = None) -> DataFrame:
+    Columns: ``events_sum``, ``users_sum``, ``users_max``, ``users_mean`` and,
+    for each neighbour i, ``fan_sum_i``, ``fan_max_i`` and ``fan_mean_i``. A
+    row of ``present`` (split, uid, attr) without values gets nulls.
+    """
+    fans = [f"fan_{i}" for i in range(n_neighbors)]
+    linked = values.join(statistics, [SPLIT, "attr", "value"]).select(SPLIT, UID, "attr", "n_events", "n_users", *fans)
+    if present is not None:
+        linked = linked.unionByName(present, allowMissingColumns=True)
+    return linked.groupBy(SPLIT, UID, "attr").agg(
+        F.sum("n_events").alias("events_sum"), F.sum("n_users").alias("users_sum"), F.max("n_users").alias("users_max"), F.avg("n_users").alias("users_mean"),
+        *[f(fan).alias(fan.replace("fan", f"fan_{name}")) for fan in fans for name, f in (("sum", F.sum), ("max", F.max), ("mean", F.avg))])
+
+
+def user_fanout_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]], combined: DataFrame | None = None) -> DataFrame:
     """Per split, user and ordered pair, over the user's distinct non-null centre
-    values: sum, max and mean of their fan-outs; 0, -1, -1 when there are none."""
-    fan = written(fanout(events, pairs, links), "value-statistics")
-    centres = sorted({a for a, _ in pairs})
-    edges = long_identifiers(events, centres).select(SPLIT, UID, "attr", "value").distinct()
-    linked = edges.join(
-        fan.withColumnRenamed("center", "attr"), [SPLIT, "attr", "value"]
-    ).select(SPLIT, UID, F.col("attr").alias("center"), "neighbor", "fanout")
-    present = _user_presence(events, list(pairs), ["center", "neighbor"]).select(
-        SPLIT, UID, "center", "neighbor", F.lit(None).cast("long").alias("fanout")
-    )
-    return (
-        linked.unionByName(present)
-        .groupBy(SPLIT, UID, "center", "neighbor")
-        .agg(
-            F.coalesce(F.sum("fanout"), F.lit(0)).cast("long").alias("fan_sum"),
-            F.coalesce(F.max("fanout"), F.lit(-1)).cast("long").alias("fan_max"),
-            F.coalesce(F.avg("fanout"), F.lit(-1.0)).alias("fan_mean"),
-        )
-    )
+    values: sum, max and mean of their fan-outs; 0, -1, -1 when there are none.
+
+    The fan-outs of a value to all neighbour columns travel in one row.
+    """
+    centres, neighbors = sorted({a for a, _ in pairs}), sorted({b for _, b in pairs})
+    values = written(user_values(events, centres), "value-statistics")
+    combined = combined if combined is not None else _value_pairs(events, pairs, (SPLIT,))
+    statistics = written(value_statistics(values, combined, pairs, neighbors), "value-statistics")
+    rolled = user_value_rollup(values, statistics, len(neighbors), _user_presence(events, centres, "attr"))
+    listed = {a: F.array(*[F.lit((a, b) in set(pairs)) for b in neighbors]) for a in centres}
+    stats = F.array(*[
+        F.struct(F.lit(b).alias("neighbor"), F.coalesce(f"fan_sum_{i}", F.lit(0)).alias("fan_sum"), F.coalesce(f"fan_max_{i}", F.lit(-1)).cast("long").alias("fan_max"),
+                 F.coalesce(f"fan_mean_{i}", F.lit(-1.0)).alias("fan_mean"),
+                 F.coalesce(*[F.when(F.col("attr") == a, flags[i]) for a, flags in listed.items()]).alias("listed"))
+        for i, b in enumerate(neighbors)])
+    return rolled.select(SPLIT, UID, F.col("attr").alias("center"), F.inline(stats)).where("listed").drop("listed")
+
+
+def pair_user_sums(links: DataFrame, combined: DataFrame) -> DataFrame:
+    """Per split, user and ``pair``: users of the user's distinct value combinations, summed up (``n``).
+
+    Most combinations have a single user. These count without a join; only
+    those with more users are looked up.
+    """
+    whole = links.where("x IS NOT NULL AND y IS NOT NULL")
+    shared = written(combined.where("n_users > 1 AND x IS NOT NULL AND y IS NOT NULL"), "value-statistics")
+    others = whole.join(shared, [SPLIT, "pair", "x", "y"]).select(SPLIT, UID, "pair", (F.col("n_users") - 1).alias("n"))
+    return whole.select(SPLIT, UID, "pair", F.lit(1).cast("long").alias("n")).unionByName(others).groupBy(SPLIT, UID, "pair").agg(F.sum("n").alias("n"))
 
 
 def user_pair_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
-                     links: DataFrame | None = None) -> DataFrame:
+                     links: DataFrame | None = None, combined: DataFrame | None = None) -> DataFrame:
     """Per split, user and ordered pair: sum of pair users over the user's
     distinct non-null value combinations (the user included); 0 when none.
 
@@ -272,27 +287,22 @@ def user_pair_rollup(events: DataFrame, pairs: Sequence[tuple[str, str]],
     unordered pair and emitted for each listed orientation.
     """
     links = links if links is not None else written(pair_links(events, pairs), "pair-links")
-    both = links.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    canon = written(_pair_users_canonical(links), "value-statistics")
-    linked = both.join(canon, [SPLIT, "ca", "cb", "dir", "x", "y"]).select(SPLIT, UID, "ca", "cb", "dir", "n_users")
-    present = _user_presence(events, _directions(pairs), ["ca", "cb", "dir"]).select(
-        SPLIT, UID, "ca", "cb", "dir", F.lit(None).cast("long").alias("n_users")
-    )
-    summed = (
-        linked.unionByName(present)
-        .groupBy(SPLIT, UID, "ca", "cb", "dir")
-        .agg(F.coalesce(F.sum("n_users"), F.lit(0)).cast("long").alias("pair_users_sum"))
-    )
-    return _orient(summed, [SPLIT, UID, "pair_users_sum", "dir"]).select(
-        SPLIT, UID, "center", "neighbor", "pair_users_sum"
-    )
+    combined = combined if combined is not None else written(pair_link_users(links), "value-statistics")
+    canon, listed = canonical_pairs(pairs), set(pairs)
+    found = pair_user_sums(links, combined).groupBy(SPLIT, UID).agg(F.map_from_entries(F.collect_list(F.struct("pair", "n"))).alias("sums"))
+    every = F.array(*[
+        F.struct(F.lit(a).alias("center"), F.lit(b).alias("neighbor"), F.lit(i).alias("pair"))
+        for i, pair in enumerate(canon) for a, b in (pair, pair[::-1]) if (a, b) in listed])
+    return events.select(SPLIT, UID).distinct().join(found, [SPLIT, UID], "left").select(SPLIT, UID, "sums", F.inline(every)).select(
+        SPLIT, UID, "center", "neighbor", F.coalesce(F.try_element_at("sums", F.col("pair")), F.lit(0)).alias("pair_users_sum"))
 
 
 def user_pair_profile(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``user_fanout_rollup`` and ``user_pair_rollup`` side by side, from one table of links."""
     links = written(pair_links(events, pairs), "pair-links")
+    combined = written(pair_link_users(links), "value-statistics")
     keys = [SPLIT, UID, "center", "neighbor"]
-    return user_fanout_rollup(events, pairs, links).join(user_pair_rollup(events, pairs, links), keys).select(
+    return user_fanout_rollup(events, pairs, combined).join(user_pair_rollup(events, pairs, links, combined), keys).select(
         *keys, "fan_sum", "fan_max", "fan_mean", "pair_users_sum")
 
 

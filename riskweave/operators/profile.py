@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.geohash import with_coordinates
@@ -124,6 +124,11 @@ def geo_daily_movement(events: DataFrame, stats: Sequence[str] = ("max", "std",
     return users.join(per_user, UID, "left")
 
 
+def _most_frequent() -> Column:
+    """The popularity with the most events, ties to the smallest."""
+    return F.min_by("pop", F.struct((-F.col("w")).alias("nw"), F.col("pop").alias("p")))
+
+
 def popularity_stats(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per user and column, over the user's events with a value: max, mean,
     sample std and exact median of the value's popularity.
@@ -132,12 +137,16 @@ def popularity_stats(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     from exact integer sums and the median with a frequency-weighted
     percentile, so no event-level rows are rebuilt.
     """
-    pl = popularity_long(events, columns)
-    return _for_all_users(events, columns, popularity_moments(pl.groupBy(UID, "attr", "pop").agg(F.sum("w").alias("w"))))
+    return _for_all_users(events, columns, popularity_profile(events, columns).drop("pop_mode"))
+
+
+def popularity_profile(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``popularity_stats`` and the most frequent popularity, ``pop_mode``, for users and columns with a value."""
+    return popularity_moments(popularity_long(events, columns).groupBy(UID, "attr", "pop").agg(F.sum("w").alias("w")))
 
 
 def popularity_moments(per_pop: DataFrame) -> DataFrame:
-    """The statistics of ``popularity_stats`` from each user's events (``w``) per column and popularity."""
+    """The statistics of ``popularity_profile`` from each user's events (``w``) per column and popularity."""
     n = F.sum("w")
     s1 = F.sum(F.col("w") * F.col("pop"))
     s2 = F.sum((F.col("w") * F.col("pop")).cast("decimal(38,0)") * F.col("pop").cast("decimal(38,0)"))
@@ -148,17 +157,12 @@ def popularity_moments(per_pop: DataFrame) -> DataFrame:
         s1.cast("decimal(38,0)").alias("__s1"),
         s2.alias("__s2"),
         F.expr("percentile(pop, 0.5, w)").cast("double").alias("pop_median"),
+        _most_frequent().alias("pop_mode"),
     )
     num = (F.col("__n").cast("decimal(38,0)") * F.col("__s2") - F.col("__s1") * F.col("__s1")).cast("double")
     den = (F.col("__n") * (F.col("__n") - 1)).cast("double")
     std = F.when(F.col("__n") > 1, F.sqrt(F.greatest(num, F.lit(0.0)) / den))
-    return agg.select(UID, "attr", "pop_max", "pop_mean", std.alias("pop_std"), "pop_median")
-
-
-def _most_frequent(per_pop: DataFrame, out: str) -> DataFrame:
-    """Per user and column the popularity with the most events, ties to the smallest."""
-    return per_pop.groupBy(UID, "attr").agg(
-        F.min_by("pop", F.struct((-F.col("w")).alias("nw"), F.col("pop").alias("p"))).alias(out))
+    return agg.select(UID, "attr", "pop_max", "pop_mean", std.alias("pop_std"), "pop_median", "pop_mode")
 
 
 def _for_all_users(events: DataFrame, columns: Sequence[str], stats: DataFrame) -> DataFrame:
@@ -174,8 +178,7 @@ def popularity_summary(marked: DataFrame, columns: Sequence[str], prefix: str =
         marked.select(UID, F.expr(f"stack({len(columns)}, {parts}) AS (attr, pop)")).where("pop is not null")
         .groupBy(UID, "attr", "pop").agg(F.count(F.lit(1)).alias("w"))
     )
-    both = _most_frequent(per_pop, "pop_mode").join(popularity_moments(per_pop), [UID, "attr"])
-    return _for_all_users(marked, columns, both).select(
+    return _for_all_users(marked, columns, popularity_moments(per_pop)).select(
         UID, "attr", "pop_mode", F.col("pop_max").cast("long").alias("pop_max"), "pop_mean", "pop_std", "pop_median")
 
 
@@ -184,7 +187,7 @@ def popularity_mode(events: DataFrame, columns: Sequence[str], prefix: str = "mo
     (ties to the smallest), 0 when all values are null; one wide row per user."""
     pl = popularity_long(events, columns)
     per_pop = pl.groupBy(UID, "attr", "pop").agg(F.sum("w").alias("w"))
-    best = _most_frequent(per_pop, "mode")
+    best = per_pop.groupBy(UID, "attr").agg(_most_frequent().alias("mode"))
     wide = best.groupBy(UID).agg(*[
         F.max(F.when(F.col("attr") == c, F.col("mode"))).alias(f"{prefix}{c}") for c in columns
     ])

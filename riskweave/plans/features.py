@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskweave import presets as P
 from riskweave.functions import columns as C
 from riskweave.operators import encode, enrich, graph, profile
-from riskweave.session import ensure_checkpoint_dir
+from riskweave.session import ensure_checkpoint_dir, written
 from riskweave.sources import tables as T
 
 UID, SPLIT = "uid", "split"
@@ -49,33 +49,54 @@ def _pivot(long: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFr
 
 # --- graph features ------------------------------------------------------------
 
-def graph_feature_names(log: str) -> list[str]:
+def _graph_columns(log: str) -> tuple[list[str], list[str], list[tuple[str, str]]]:
+    """Columns with distinct counts, identifier columns and column pairs of a log."""
     if log == "op":
-        distinct, ids, pairs = P.OP_DISTINCT, P.OP_IDENTIFIERS, P.OP_PAIRS
-    else:
-        distinct, ids, pairs = P.TX_DISTINCT, P.TX_IDENTIFIERS, P.TX_ALL_PAIRS
-    names = [f"{log}_nd_{c}" for c in distinct] + [f"{log}_n_{c}" for c in ids]
-    names += [f"{log}_{c}_{s}" for c in ids for s in ("events_sum", "users_sum", "users_max", "users_mean")]
-    names += [f"{log}_{a}_{b}_{s}" for a, b in pairs for s in ("fan_sum", "fan_max", "fan_mean", "pair_users_sum")]
-    return names
+        return P.OP_DISTINCT, P.OP_IDENTIFIERS, P.OP_PAIRS
+    return P.TX_DISTINCT, P.TX_IDENTIFIERS, P.TX_ALL_PAIRS
 
 
-def graph_features_long(events: DataFrame, log: str) -> DataFrame:
-    """(split, uid, feature, value) of one log's graph features."""
-    if log == "op":
-        distinct, ids, pairs = P.OP_DISTINCT, P.OP_IDENTIFIERS, P.OP_PAIRS
-    else:
-        distinct, ids, pairs = P.TX_DISTINCT, P.TX_IDENTIFIERS, P.TX_ALL_PAIRS
-    keys = [SPLIT, UID]
-    nd = _long(profile.user_distinct_counts(events, distinct, prefix="nd_"), keys,
-               [f"nd_{c}" for c in distinct], f"{log}_")
-    nn = _long(profile.user_nonnull_counts(events, ids, prefix="n_"), keys, [f"n_{c}" for c in ids], f"{log}_")
-    deg = _long_stats(graph.user_degree_rollup(events, ids), keys, F.col("attr"),
-                      ["events_sum", "users_sum", "users_max", "users_mean"], f"{log}_")
-    pair_name = F.concat(F.col("center"), F.lit("_"), F.col("neighbor"))
-    paired = _long_stats(graph.user_pair_profile(events, pairs), keys, pair_name,
-                         ["fan_sum", "fan_max", "fan_mean", "pair_users_sum"], f"{log}_")
-    return nd.unionByName(nn).unionByName(deg).unionByName(paired)
+def graph_feature_slots(log: str) -> dict[str, tuple[int, int, float]]:
+    """Where each graph feature stands: its row among a user's rows, its place in that row, and its value if the user has none.
+
+    There is a row for each column, and one for each unordered column pair.
+    """
+    distinct, ids, pairs = _graph_columns(log)
+    columns = list(dict.fromkeys([*distinct, *ids]))
+    slots = {f"{log}_nd_{c}": (columns.index(c), 0, 0.0) for c in distinct}
+    slots |= {f"{log}_n_{c}": (columns.index(c), 1, 0.0) for c in ids}
+    stats = (("events_sum", 0.0), ("users_sum", 0.0), ("users_max", -1.0), ("users_mean", -1.0))
+    slots |= {f"{log}_{c}_{s}": (columns.index(c), 2 + i, none) for c in ids for i, (s, none) in enumerate(stats)}
+    pair_rows = {frozenset(pair): len(columns) + i for i, pair in enumerate(graph.canonical_pairs(pairs))}
+    for a, b in pairs:
+        first = 6 + 3 * ids.index(b)
+        slots |= {f"{log}_{a}_{b}_{s}": (columns.index(a), first + i, none) for i, (s, none) in enumerate((("fan_sum", 0.0), ("fan_max", -1.0), ("fan_mean", -1.0)))}
+        slots[f"{log}_{a}_{b}_pair_users_sum"] = (pair_rows[frozenset((a, b))], 0, 0.0)
+    return slots
+
+
+def graph_feature_rows(events: DataFrame, log: str) -> DataFrame:
+    """(split, uid, slot, numbers): the graph features of one log, a row for each column and column pair that a user has values in.
+
+    A row without numbers (slot -1) says that the user is in the log.
+    """
+    distinct, ids, pairs = _graph_columns(log)
+    columns = list(dict.fromkeys([*distinct, *ids]))
+    values = written(graph.user_values(events, columns), "value-statistics")
+    links = written(graph.pair_links(events, pairs), "pair-links")
+    combined = written(graph.pair_link_users(links), "value-statistics")
+    identifiers = values.where(F.col("attr").isin(ids))
+    statistics = written(graph.value_statistics(identifiers, combined, pairs, ids), "value-statistics")
+    counts = values.groupBy(SPLIT, UID, "attr").agg(F.count("*").alias("nd"), F.sum("n").alias("n"))
+    rolled = graph.user_value_rollup(identifiers, statistics, len(ids))
+    per_column = counts.join(rolled, [SPLIT, UID, "attr"], "left")
+    numbers = [c for c in per_column.columns if c not in (SPLIT, UID, "attr")]
+    slot = (F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("attr")) - 1).cast("int").alias("slot")
+    per_column = per_column.select(SPLIT, UID, slot, F.array(*[F.col(c).cast("double") for c in numbers]).alias("numbers"))
+    per_pair = graph.pair_user_sums(links, combined).select(
+        SPLIT, UID, (F.col("pair") + len(columns)).alias("slot"), F.array(F.col("n").cast("double")).alias("numbers"))
+    present = events.select(SPLIT, UID).distinct().select(SPLIT, UID, F.lit(-1).alias("slot"), F.array().cast("array<double>").alias("numbers"))
+    return per_column.unionByName(per_pair).unionByName(present)
 
 
 def spine_by_split(labelled: DataFrame, to_score: DataFrame) -> DataFrame:
@@ -87,13 +108,28 @@ def spine_by_split(labelled: DataFrame, to_score: DataFrame) -> DataFrame:
     )
 
 
+def graph_feature_vectors(op: DataFrame, tx: DataFrame, spine: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per spine (split, uid) with all graph features in one array, ``numbers``, and the features' names.
+
+    A user's rows of both logs meet once, and each feature is read from its
+    place in them. Without events in a log, its features are -1.
+    """
+    apart = 1000  # more than the rows of one log
+    rows = graph_feature_rows(op, "op").unionByName(graph_feature_rows(tx, "tx").withColumn("slot", F.col("slot") + apart))
+    found = rows.groupBy(SPLIT, UID).agg(F.map_from_entries(F.collect_list(F.struct("slot", "numbers"))).alias("rows"))
+    slots = {name: (first + slot, place, none, first - 1) for log, first in (("op", 0), ("tx", apart))
+             for name, (slot, place, none) in graph_feature_slots(log).items()}
+    # One constant list that is walked for every user; as text, since hundreds of column objects take seconds to make.
+    wanted = ", ".join(f"struct({slot} AS slot, {place} AS place, {none}D AS none, {log} AS log)" for slot, place, none, log in slots.values())
+    number = "coalesce(get(try_element_at(rows, w.slot), w.place), if(map_contains_key(rows, w.log), w.none, -1D))"
+    joined = spine.select(SPLIT, UID).join(found, [SPLIT, UID], "left")
+    return joined.select(SPLIT, UID, F.expr(f"transform(array({wanted}), w -> {number})").alias("numbers")), list(slots)
+
+
 def graph_feature_table(op: DataFrame, tx: DataFrame, spine: DataFrame) -> DataFrame:
     """One row per spine (split, uid) with the 883 graph features; missing is -1."""
-    names = graph_feature_names("op") + graph_feature_names("tx")
-    long = graph_features_long(op, "op").unionByName(graph_features_long(tx, "tx"))
-    wide = _pivot(long.join(spine.select(SPLIT, UID), [SPLIT, UID], "left_semi"), [SPLIT, UID], names)
-    out = spine.select(SPLIT, UID).join(wide, [SPLIT, UID], "left")
-    return out.select(SPLIT, UID, *[F.coalesce(F.col(f"`{n}`"), F.lit(-1.0)).alias(n) for n in names])
+    vectors, names = graph_feature_vectors(op, tx, spine)
+    return written(vectors, "graph-features").selectExpr(SPLIT, UID, *[f"numbers[{i}] AS `{n}`" for i, n in enumerate(names)])
 
 
 def graph_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +180,10 @@ def _shared_topk_block(events: DataFrame, ks: dict, log: str) -> DataFrame:
 
 
 def _popularity_block(events: DataFrame, columns: Sequence[str], log: str) -> DataFrame:
-    st = _long_stats(profile.popularity_stats(events, columns), [UID], F.col("attr"),
-                     ["pop_max", "pop_mean", "pop_std", "pop_median"], f"{log}_")
-    mode = profile.popularity_mode(events, columns)
-    return st.unionByName(_long(mode, [UID], [f"mode_{c}" for c in columns], f"{log}_"))
+    found = profile.popularity_profile(events, columns)
+    number = lambda name, value: F.struct(name.alias("feature"), F.col(value).cast("double").alias("value"))
+    stats = [number(F.concat(F.lit(f"{log}_"), "attr", F.lit(f"_{s}")), s) for s in ("pop_max", "pop_mean", "pop_std", "pop_median")]
+    return found.select(UID, F.inline(F.array(*stats, number(F.concat(F.lit(f"{log}_mode_"), "attr"), "pop_mode"))))
 
 
 def _geo_block(events: DataFrame, log: str) -> DataFrame:
@@ -195,9 +231,7 @@ def behaviour_feature_table(op: DataFrame, tx: DataFrame, spine: DataFrame) -> D
     ensure_checkpoint_dir(spine.sparkSession)
     long = behaviour_features_long(op, tx, users).join(users, UID, "left_semi").checkpoint()
     names = sorted(r.feature for r in long.select("feature").distinct().collect())
-    wide = _pivot(long, [UID], names)
-    out = users.join(wide, UID, "left")
-    return out.select(UID, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in names])
+    return users.join(_pivot(long, [UID], names), UID, "left").selectExpr(UID, *[f"coalesce(`{n}`, 0D) AS `{n}`" for n in names])
 
 
 def behaviour_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,5 +251,4 @@ def categorical_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     long = long.checkpoint()
     names = sorted(r.feature for r in long.select("feature").distinct().collect())
-    wide = _pivot(long, [UID], names)
-    return wide.select(UID, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in names])
+    return _pivot(long, [UID], names).selectExpr(UID, *[f"coalesce(`{n}`, 0D) AS `{n}`" for n in names])

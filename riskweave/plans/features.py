@@ -132,9 +132,15 @@ def graph_feature_table(op: DataFrame, tx: DataFrame, spine: DataFrame) -> DataF
     return written(vectors, "graph-features").selectExpr(SPLIT, UID, *[f"numbers[{i}] AS `{n}`" for i, n in enumerate(names)])
 
 
-def graph_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_feature_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both logs and the spine by split."""
     spine = spine_by_split(T.user_tags(spark, data_dir), T.score_requests(spark, data_dir))
-    return graph_feature_table(T.op_log(spark, data_dir), T.tx_log(spark, data_dir), spine)
+    return T.op_log(spark, data_dir), T.tx_log(spark, data_dir), spine
+
+
+def graph_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph features of all users to train on or to score, one column each."""
+    return graph_feature_table(*graph_feature_inputs(spark, data_dir))
 
 
 # --- behaviour features ----------------------------------------------------------

@@ -21,6 +21,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,9 +134,12 @@ def behaviour_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- graph model ---------------------------------------------------------------
 
 def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph feature table of all spine (split, uid) rows, materialised once per input."""
-    key = _key(spark, data_dir, table="graph_features")
-    return stored_table(spark, "graph_features", key, lambda: features.graph_feature_table_job(spark, data_dir))
+    """Every spine (split, uid) with its graph features as one vector, materialised once per input."""
+    def build() -> DataFrame:
+        vectors, _ = features.graph_feature_vectors(*features.graph_feature_inputs(spark, data_dir))
+        return vectors.select("split", UID, array_to_vector("numbers").alias(B.FEATURES))
+
+    return stored_table(spark, "graph_features", _key(spark, data_dir, table="graph_features"), build)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,39 +152,43 @@ def _graph_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     key = _key(spark, data_dir, sets="graph", folds=P.FOLDS, seed=P.FOLD_SEED, layout="sorted")
 
     def build_train() -> DataFrame:
-        table = graph_features(spark, data_dir)
-        folds = stratified_folds(spark, data_dir)
-        train = B.assemble(table.where(F.col("split") == P.TRAIN).join(folds, UID),
-                           _feature_cols(table, ("split", UID)), [UID, TAG, "fold"])
-        return train.withColumn(B.LABEL, F.col(TAG).cast("double"))
+        users = graph_features(spark, data_dir).where(F.col("split") == P.TRAIN).join(stratified_folds(spark, data_dir), UID)
+        return users.select(UID, TAG, "fold", B.FEATURES, F.col(TAG).cast("double").alias(B.LABEL))
 
     def build_to_score() -> DataFrame:
-        table = graph_features(spark, data_dir)
         requested = T.score_requests(spark, data_dir).select(UID).distinct()
-        return B.assemble(table.where(F.col("split") == P.TEST).join(requested, UID),
-                          _feature_cols(table, ("split", UID)), [UID])
+        return graph_features(spark, data_dir).where(F.col("split") == P.TEST).join(requested, UID).select(UID, B.FEATURES)
 
     return (stored_table(spark, "graph_train_set", key, lambda: build_train().orderBy(UID)),
             stored_table(spark, "graph_score_set", key, lambda: build_to_score().orderBy(UID)))
 
 
-def _fit_fold(spark: SparkSession, train: DataFrame, to_score: DataFrame, fold: int, path: str) -> None:
-    """Fit one fold model with early stopping; save it, its loss curve, and its
-    scores (cut at the kept round) of its held-out users and of the users to score."""
+def _fit_fold(spark: SparkSession, train: DataFrame, to_score: DataFrame, fold: int, base: str, path: str) -> None:
+    """Fit one fold model with early stopping; save it cut at the kept round, with its loss curve
+    and its scores of its held-out users and of the users to score.
+
+    Budgets of rounds that did not suffice are noted beside it, so a run that
+    is cut short does not have to be repeated from the first budget.
+    """
     fit_rows = train.where(F.col("fold") != fold)
     valid_rows = train.where(F.col("fold") == fold)
+    budget = P.GRAPH_FIRST_ROUNDS
+    while budget < P.GRAPH_MAX_ROUNDS and complete_run(spark, f"{base}-short-{budget}", "_SUCCESS"):
+        budget *= 2
     gbt = B.classifier(rounds=P.GRAPH_MAX_ROUNDS, **P.GRAPH_GBT)
-    model, best, stop = B.fit_early_stopped(gbt, fit_rows, valid_rows, P.GRAPH_PATIENCE, P.GRAPH_MAX_ROUNDS)
+    model, best, stop = B.fit_early_stopped(
+        gbt, fit_rows, valid_rows, P.GRAPH_PATIENCE, P.GRAPH_MAX_ROUNDS, budget,
+        lambda short: spark.range(1).write.parquet(new_run(f"{base}-short-{short}")))
     train_loss = B.round_losses(model, fit_rows)[:stop]
     valid_loss = B.round_losses(model, valid_rows)[:stop]
-    model.write().save(f"{path}/model")
+    kept = B.first_trees(model, best)
+    kept.write().save(f"{path}/model")
     # At most GRAPH_MAX_ROUNDS rows: one per computed round.
     rows = [(fold, r + 1, float(t), float(v), r + 1 == best) for r, (t, v) in enumerate(zip(train_loss, valid_loss))]
     curve = spark.createDataFrame(rows, "fold int, round int, train_logloss double, valid_logloss double, kept boolean")
     curve.write.parquet(f"{path}/curve")
     for name, rows_ in (("oof", valid_rows.select(UID, TAG, B.FEATURES)), ("test", to_score)):
-        scored = B.staged_scores(model, rows_, [best]).drop("round").withColumn("fold", F.lit(fold).cast("int"))
-        scored.write.parquet(f"{path}/{name}")
+        B.positive_probability(kept, rows_).withColumn("fold", F.lit(fold).cast("int")).write.parquet(f"{path}/{name}")
 
 
 def _fold_models(spark: SparkSession, data_dir: str) -> list[str]:
@@ -188,18 +196,18 @@ def _fold_models(spark: SparkSession, data_dir: str) -> list[str]:
     (``oof``) and scores of the users to score (``test``). Each is built once per input, so a
     run that is cut short leaves its finished folds to the next."""
     key = _key(spark, data_dir, model="graph", folds=P.FOLDS, fold_seed=P.FOLD_SEED, max=P.GRAPH_MAX_ROUNDS,
-               patience=P.GRAPH_PATIENCE, layout="sorted-sets-models-curves-scores", **P.GRAPH_GBT)
+               patience=P.GRAPH_PATIENCE, layout="vectors-cut-models-curves-scores", **P.GRAPH_GBT)
     bases = [store_path(spark, f"graph_fold_{k}", key) for k in range(P.FOLDS)]
     # The scores of the users to score are written last: their marker says the fold is complete.
     found = [complete_run(spark, base, "test/_SUCCESS") for base in bases]
     missing = [k for k, path in enumerate(found) if path is None]
     if missing:
         train, to_score = _graph_sets(spark, data_dir)
-        train = train.cache()
+        train = B.few_partitions(train, len(train.first()[B.FEATURES])).cache()
         for k in missing:
             found[k] = new_run(bases[k])
         with ThreadPoolExecutor(max_workers=P.FOLDS) as pool:
-            list(pool.map(lambda k: _fit_fold(spark, train, to_score, k, found[k]), missing))
+            list(pool.map(lambda k: _fit_fold(spark, train, to_score, k, bases[k], found[k]), missing))
         train.unpersist()
     return found
 

@@ -124,5 +124,7 @@ GRAPH_GBT = {
 }
 GRAPH_MAX_ROUNDS = 5000
 GRAPH_PATIENCE = 30
+# Rounds of the first fit of each fold; only folds that have not stopped by then are fitted again with twice as many.
+GRAPH_FIRST_ROUNDS = 256
 FOLDS = 5
 FOLD_SEED = 2018

@@ -59,5 +59,7 @@ def _array(values) -> pa.Array:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``ROW``, unless it is there already."""
-    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
+    """``docs`` with the column ``ROW``, unless an earlier call has added it. Another column of this name is replaced."""
+    if ROW in docs.columns and docs.schema[ROW].metadata.get("numbered"):
+        return docs
+    return docs.withColumn(ROW, F.monotonically_increasing_id().alias(ROW, metadata={"numbered": True}))

@@ -170,6 +170,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     a language that is unknown or has fewer than ``least_toxic`` toxic texts
     among those. Longer texts than ``words`` are scored but not trained on.
     """
+    docs = docs.select(id_col, text_col, lang_col)
     known = labels.filter("toxic is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.max("toxic").alias("toxic"))
     known = known.filter(learned_from(id_col) & F.col(id_col).isNotNull())
     sample = known.filter(F.pmod(F.xxhash64(id_col), F.lit(5)) != 4).orderBy(F.xxhash64(id_col), id_col).limit(rows)

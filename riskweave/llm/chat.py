@@ -23,7 +23,7 @@ START, MIDDLE, END = "### ", ": ", "</turn>"
 def escape(text: Column) -> Column:
     """``text`` without any start or end of a turn; ``unescape`` undoes it."""
     text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.replace(F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>")), F.lit("###"), F.lit("#\\##"))
+    return F.replace(F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>")), F.lit("#"), F.lit("\\#"))
 
 
 def unescape(text: Column) -> Column:

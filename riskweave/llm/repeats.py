@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.texts import as_bytes, map_batches
+from riskweave.llm.texts import as_bytes, map_batches, portions
 from riskweave.session import written
 
 PASSAGE, GRAM = 50, 19
@@ -75,17 +75,17 @@ def anchors(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     real = np.zeros(len(joined), bool)
     for start, text in zip(starts, texts, strict=False):
         real[start : start + len(text)] = True
-    whole = np.concatenate([[0], np.cumsum(real)])
     for first in range(AROUND, starts[-1] - AROUND, SEGMENT):  # the last text ends there
         stop = min(first + SEGMENT, starts[-1] - AROUND)  # passages that start here
         at = np.arange(first - BEFORE, min(stop + BEFORE, len(joined) - PASSAGE))  # q-grams that belong to them
         codes = (joined[at[0] - BEFORE : at[-1] + PASSAGE].astype(np.uint64) + np.uint64(1)) * real[at[0] - BEFORE : at[-1] + PASSAGE]
+        whole = np.concatenate([[0], np.cumsum(real[at[0] : at[-1] + PASSAGE + 1])])
         gram, around = names(codes, GRAM, AROUND)
         gram, around = gram[BEFORE : BEFORE + len(at)], around[: len(at)]
-        gram = np.where(whole[at + GRAM] - whole[at] == GRAM, gram, np.uint64(2**64 - 1))
+        gram = np.where(whole[at - at[0] + GRAM] - whole[at - at[0]] == GRAM, gram, np.uint64(2**64 - 1))
         least = slide(np.minimum, gram)
         passage = at[: len(least)]
-        counts = (whole[passage + PASSAGE] - whole[passage] == PASSAGE) & (passage >= first) & (passage < stop)
+        counts = (whole[passage - at[0] + PASSAGE] - whole[passage - at[0]] == PASSAGE) & (passage >= first) & (passage < stop)
         chosen = slide(np.maximum, np.concatenate([np.zeros(BEFORE, np.uint64), np.where(counts, least, np.uint64(0)), np.zeros(BEFORE, np.uint64)]))
         hit = np.flatnonzero((chosen[: len(gram)] == gram) & (gram < np.uint64(2**64 - 1)))
         text = np.searchsorted(starts, at[hit], side="right") - 1
@@ -121,7 +121,7 @@ def first_refinement(docs: DataFrame, buckets: int) -> DataFrame:
     """Anchors that repeat with their surroundings (``open`` false) or are undecided (true): ``doc``, ``print``, ``at``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(first, 1 << 16) for whole in batches for first in range(0, whole.num_rows, 1 << 16)):
+        for batch in (few.slice(first, 1 << 16) for whole in batches for few in portions(whole, 2) for first in range(0, few.num_rows, 1 << 16)):
             texts, doc = as_bytes(batch.column(2)), batch.column(0).to_numpy()
             prints = batch.column(1).to_numpy()
             for text, at, gram, around in anchors(texts):
@@ -241,7 +241,7 @@ def second_refinement(docs: DataFrame, undecided: DataFrame) -> DataFrame:
     places = undecided.groupBy("doc", "print").agg(F.collect_list("at").alias("places"))
     around = written(
         map_batches(docs.select("doc", "print", "text").dropDuplicates(["doc", "print"]).join(places, ["doc", "print"]), surroundings,
-                    "gram long, doc long, print long, at long, around binary"), "repeats")
+                    "gram long, doc long, print long, at long, around binary", text=2), "repeats")
     crowded = written(around.groupBy("gram").count().filter(F.col("count") > CROWDED).select("gram"), "repeats")
     few = (
         around.join(F.broadcast(crowded), "gram", "left_anti")
@@ -291,7 +291,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 "spans": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))}
 
     joined = docs.join(spans, ["doc", "print"], "left").select("doc_id", "text", "covers")
-    return map_batches(joined, cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,stop:long>>")
+    return map_batches(joined, cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,stop:long>>", text=1)
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ END = b" "
 #: Words whose counts are sent to all tasks, and one more for each word that a larger network adds; the rest are joined.
 COMMON_WORDS = 200_000
 #: Words whose numbers the network gets together.
-WORDS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 1_000_000
 
 
 def learned_from(id_col: str = "doc_id") -> Column:
@@ -49,7 +49,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             found.update(tokens(text))
         return {"word": pa.array(found.keys(), pa.binary()), "count": pa.array(found.values(), pa.int64())}
 
-    return map_batches(texts, count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return map_batches(texts, count, "word binary, count long", text=0).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def ending_class(word: bytes) -> int:
@@ -181,7 +181,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 "base": pa.array(base), "found": pa.array(found + inside), "rare": rare}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = written(map_batches(docs, score, f"{ROW} long, doc_id {kind}, n_tokens long, n_known long, base double, found double, rare map<binary,bigint>"), "language-model")
+    scored = written(map_batches(docs, score, f"{ROW} long, doc_id {kind}, n_tokens long, n_known long, base double, found double, rare map<binary,bigint>", text=2), "language-model")
     looked_up = (
         scored.select(ROW, F.explode("rare").alias("word", "times")).join(counts, "word")
         .groupBy(ROW).agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more"))

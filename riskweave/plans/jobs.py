@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskweave import presets as P
 from riskweave.functions import columns as C
 from riskweave.functions.geohash import with_coordinates
-from riskweave.operators import blend, drift, encode, enrich, graph, metrics, profile
+from riskweave.operators import blend, drift, encode, enrich, evidence, graph, metrics, profile, threads
 from riskweave.session import job_dir, written
 from riskweave.sources import tables as T
 
@@ -434,3 +434,20 @@ def align_score_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geometric_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return blend.geometric_blend(blend.align_score_means(_requested_pairs(spark, data_dir)))
+
+
+def shared_risk_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifier values that each user to score shares with known risky accounts."""
+    return evidence.shared_risk(
+        [T.op_log(spark, data_dir), T.tx_log(spark, data_dir)], P.EVIDENCE_COLUMNS, T.user_tags(spark, data_dir), T.score_requests(spark, data_dir))
+
+
+def payment_device_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the user of each payment has known its device, and how many devices came before it."""
+    return evidence.device_ages(
+        T.tx_log(spark, data_dir), T.op_log(spark, data_dir), ["uid", "split", "day", "time", "device1", "trans_amt"])
+
+
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support questions and their answers as trees, the answers to each message ranked by score."""
+    return threads.reply_trees(spark.read.parquet(T.table_path(data_dir, "messages")))

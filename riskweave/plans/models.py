@@ -22,12 +22,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import presets as P
 from riskweave.operators import boosting as B
-from riskweave.operators import metrics
+from riskweave.operators import blend, metrics
+from riskweave.operators.tuning import WeightedTprEvaluator
 from riskweave.plans import features
 from riskweave.plans.store import complete_run, fingerprint, new_run, store_path, stored_table
 from riskweave.session import job_dir
@@ -91,7 +93,7 @@ def behaviour_model(spark: SparkSession, data_dir: str) -> GBTClassificationMode
     if found is None:
         train, _ = _behaviour_sets(spark, data_dir)
         found = new_run(base)
-        B.classifier(**params, weighted=True).fit(train).write().save(found)
+        B.classifier(**params, weighted=True).fit(B.few_partitions(train, len(train.first()[B.FEATURES]))).write().save(found)
     return GBTClassificationModel.load(found)
 
 
@@ -131,6 +133,39 @@ def behaviour_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.read_scores(spark, f"{out}/scores")
 
 
+def behaviour_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each behaviour feature's share in what the model's splits gain, ranked: (feature, importance, importance_rank)."""
+    names = _feature_cols(behaviour_features(spark, data_dir), (UID,))
+    gains = behaviour_model(spark, data_dir).featureImportances.toArray()
+    # One row per feature, ranked where the fitted model is.
+    ranked = sorted(zip(names, map(float, gains), strict=True), key=lambda x: (-x[1], x[0]))
+    rows = [(name, gain, i) for i, (name, gain) in enumerate(ranked, start=1)]
+    return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")
+
+
+def tune_behaviour_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted TPR over five folds for each candidate weight of risky users: (positive_weight, mean_weighted_tpr, chosen)."""
+    def build() -> DataFrame:
+        train, _ = _behaviour_sets(spark, data_dir)
+        columns = {w: f"weight_{i}" for i, w in enumerate(P.WEIGHT_CANDIDATES)}
+        rows = train.join(stratified_folds(spark, data_dir).select(UID, "fold"), UID).select(
+            UID, TAG, "fold", B.LABEL, B.FEATURES,
+            *[F.when(F.col(TAG) == 1, F.lit(w)).otherwise(F.lit(1.0)).alias(c) for w, c in columns.items()])
+        rows = B.few_partitions(rows.orderBy(UID), len(rows.first()[B.FEATURES])).cache()
+        gbt = B.classifier(**(P.BEHAVIOUR_GBT | {"rounds": P.TUNING_ROUNDS}))
+        found = CrossValidator(
+            estimator=gbt, estimatorParamMaps=[{gbt.weightCol: c} for c in columns.values()],
+            evaluator=WeightedTprEvaluator(), numFolds=P.FOLDS, foldCol="fold", parallelism=len(columns)).fit(rows)
+        rows.unpersist()
+        means = dict(zip(P.WEIGHT_CANDIDATES, found.avgMetrics, strict=True))
+        best = min(means, key=lambda w: (-means[w], w))
+        return spark.createDataFrame([(w, float(mean), w == best) for w, mean in means.items()],
+                                     "positive_weight double, mean_weighted_tpr double, chosen boolean")
+
+    key = _key(spark, data_dir, tuned="behaviour", rounds=P.TUNING_ROUNDS, candidates=P.WEIGHT_CANDIDATES, **{k: v for k, v in P.BEHAVIOUR_GBT.items() if k != "rounds"})
+    return stored_table(spark, "behaviour_tuning", key, build)
+
+
 # --- graph model ---------------------------------------------------------------
 
 def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,3 +309,23 @@ def graph_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = fold_average_scores(spark, data_dir)
     csv.write_scores(scores, f"{out}/scores")
     return csv.read_scores(spark, f"{out}/scores")
+
+
+def risk_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One blended risk score for every user to be scored, from the logs alone: (uid, tag).
+
+    Fits both models, writes each one's scores and its report, and blends the
+    scores of the same users. The models are fitted side by side, as each
+    keeps only a part of the task slots busy.
+    """
+    out = job_dir(spark, "risk_score")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda fit: fit(spark, data_dir), (behaviour_model, _fold_models)))
+    training_curve(spark, data_dir).write.parquet(f"{out}/behaviour_in_sample_weighted_tpr")
+    metrics.weighted_tpr_of(_of_folds(spark, data_dir, "oof")).write.parquet(f"{out}/graph_out_of_fold_weighted_tpr")
+    each = score_users(spark, data_dir).withColumn("model", F.lit("behaviour")).unionByName(
+        fold_average_scores(spark, data_dir).withColumn("model", F.lit("graph")))
+    csv.write_model_score_files(each.withColumnRenamed(TAG, "score"), f"{out}/scores")
+    paired = blend.join_model_scores(csv.scan_score_files(spark, f"{out}/scores").withColumnRenamed(TAG, "score"))
+    csv.write_scores(blend.geometric_blend(blend.align_score_means(paired), out=TAG), f"{out}/blend")
+    return csv.read_scores(spark, f"{out}/blend")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from riskweave import presets as P
 from riskweave.operators import blend
@@ -63,17 +63,35 @@ def streaming_identifier_degree(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/table")
 
 
-def scan_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both logs' rows from raw CSV exports, by column name and with declared types, whatever order a file has."""
+def _export_files(spark: SparkSession, data_dir: str) -> tuple[str, list[tuple[str, str, str]]]:
+    """The exports as CSV files: their folder, and log, folder and header of each column order in use."""
     exports = spark.read.parquet(f"{data_dir}/log_exports.parquet")
     out = f"{job_dir(spark, 'exports')}/files"
     csv.write_export_files(exports, out)
     header = F.substring_index("content", "\n", 1)
-    layouts = exports.select("log", F.md5(header), header).distinct().collect()  # one row per column order in use
+    return out, [tuple(r) for r in exports.select("log", F.md5(header), header).distinct().collect()]
+
+
+def scan_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logs' rows from raw CSV exports, by column name and with declared types, whatever order a file has."""
+    out, layouts = _export_files(spark, data_dir)
     own = {f.name for f in OP_LOG_SCHEMA.fields}
     schema = StructType([*(f for f in OP_LOG_SCHEMA.fields if f.name != "recv_ts"), *(f for f in OP_LOG_SCHEMA.fields if f.name == "recv_ts"),
                          *(f for f in TX_LOG_SCHEMA.fields if f.name not in own)])
-    return csv.scan_exports(spark, out, [tuple(r) for r in layouts], schema)
+    return csv.scan_exports(spark, out, layouts, schema)
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of the CSV exports, found from all values; each log is written as a table with these types."""
+    files, layouts = _export_files(spark, data_dir)
+    out = job_dir(spark, "inferred_types")
+    csv.infer_types(spark, files, layouts).write.parquet(f"{out}/types")
+    types = spark.read.parquet(f"{out}/types").select("log", "attr", "type", "n_values")
+    columns = types.orderBy("log", "attr").collect()  # one row per column
+    for log in sorted({r.log for r in columns}):
+        schema = StructType([StructField(r.attr, DataType.fromDDL(r.type)) for r in columns if r.log == log])
+        csv.scan_exports(spark, files, [x for x in layouts if x[0] == log], schema).drop("log").write.parquet(f"{out}/{log}")
+    return types
 
 
 def scan_score_files(spark: SparkSession, data_dir: str) -> DataFrame:

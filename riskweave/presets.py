@@ -36,6 +36,12 @@ TX_ACCOUNTS = ["merchant", "acc_id1", "acc_id2", "acc_id3"]
 OP_IDENTIFIERS = OP_BASE + CODES
 TX_IDENTIFIERS = TX_BASE + CODES + TX_ACCOUNTS
 
+# Columns whose values are evidence when a risky account has them too, each in whichever log has it.
+EVIDENCE_COLUMNS = [
+    "device1", "device2", "device_code1", "device_code2", "device_code3", "mac1", "mac2", "ip1", "ip1_sub",
+    "wifi", "geo_code", "merchant", "acc_id1", "acc_id2", "acc_id3",
+]
+
 # Columns whose per-split popularity is attached to each event.
 OP_POPULARITY = [
     "version", "device1", "device2", "device_code1", "device_code2",
@@ -115,6 +121,9 @@ BEHAVIOUR_GBT = {
 }
 # Weight of a tag-1 user in the behaviour model (tag-0 users weigh 1).
 POSITIVE_WEIGHT = 0.3
+# Weights among which tuning chooses, and the rounds of each of its fits.
+WEIGHT_CANDIDATES = (0.1, 0.3, 1.0)
+TUNING_ROUNDS = 60
 # Rounds at which the behaviour model's training curve is reported.
 CURVE_EVERY = 20
 

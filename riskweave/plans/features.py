@@ -1,9 +1,10 @@
 """Per-user feature tables for the two models.
 
-Every block is produced in long form, ``keys + (feature, value)``, and the
-blocks are unioned and pivoted once at the end against an explicit list of
-feature names. The plan therefore has a fixed number of joins however many
-features there are, and the pivot never has to discover its columns.
+Graph features come as rows of numbers, one for each column and column pair of
+a user, and are read by their place. Behaviour features are produced in long
+form, ``uid + (feature, value)``, and pivoted once at the end against an
+explicit list of names. The plans therefore have a fixed number of joins
+however many features there are.
 
 * graph features: per split and user, identifier degrees, fan-outs and
   pair-user sums of both logs; a spine user without rows gets -1;

@@ -7,12 +7,15 @@ back from storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from riskweave import presets as P
 from riskweave.operators import blend
+from riskweave.plans import growing_logs, store
 from riskweave.session import job_dir
 from riskweave.sources import csv, ingest, tables as T
 from riskweave.sources.schemas import OP_LOG_SCHEMA, TX_LOG_SCHEMA
@@ -81,6 +84,25 @@ def scan_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.scan_exports(spark, out, layouts, schema)
 
 
+def append_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add newly exported files to both stored logs, each file once, and count old and new rows and users a day.
+
+    The extended logs stay under the checkpoint folder for as long as the
+    stored logs are the same, so a later run only adds what is new.
+    """
+    paths = [T.table_path(data_dir, log) for log in growing_logs.LOGS]
+    key = hashlib.sha1(store.file_versions(spark, paths)).hexdigest()[:16]
+    root = store.store_path(spark, "growing_logs", key)
+    growing_logs.add_files(spark.read.parquet(T.table_path(data_dir, "log_exports")), root)
+    counts = []
+    for log in growing_logs.LOGS:
+        old = store.stored_table(spark, f"old_{log}", key, lambda log=log: T.read_table(spark, data_dir, log))
+        rows = old.withColumn("new", F.lit(0)).unionByName(growing_logs.added_rows(spark, root, log).withColumn("new", F.lit(1)))
+        counts.append(rows.groupBy(F.lit(log).alias("log"), "split", "day").agg(
+            F.sum(1 - F.col("new")).alias("old_rows"), F.sum("new").alias("new_rows"), F.countDistinct("uid").alias("n_users")))
+    return counts[0].unionByName(counts[1])
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of the CSV exports, found from all values; each log is written as a table with these types."""
     files, layouts = _export_files(spark, data_dir)

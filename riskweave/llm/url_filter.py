@@ -2,8 +2,8 @@
 
 Listed rules name a host and the start of a path. The URLs that they decide
 are the labelled examples from which FP-growth mines token combinations that
-nearly always come with one verdict. Each mined rule is filed under one of
-its tokens, so a URL meets only the rules that share a token with it.
+nearly always come with one verdict. Each mined rule is filed under the
+rarest of its tokens, so a URL meets few rules that don't fit it.
 """
 
 from __future__ import annotations
@@ -37,24 +37,36 @@ def listed_rule(rules: Sequence[tuple[str, str, str]]) -> Column:
 
 
 def url_tokens(url: str) -> Column:
-    """At most seven different tokens of a URL, each with the place where it stands."""
-    labels = F.split("host", r"\.")
-    token = lambda place, value: F.when(value != "", F.concat(F.lit(place + "="), value))
-    return F.array_compact(F.array(
-        token("domain", F.substring_index("host", ".", -2)), token("top", F.substring_index("host", ".", -1)),
-        token("first", F.when(F.size(labels) > 2, labels[0])), token("folder", F.get(F.split("path", "/"), F.lit(1))),
-        token("ending", F.regexp_extract("path", r"(\.[A-Za-z0-9]{1,5}|/)$", 1)),
-        token("query", F.regexp_extract(url, r"\?([^=&#]{1,40})", 1)), token("scheme", F.regexp_extract(url, r"^([A-Za-z]{1,10})://", 1)),
+    """The different tokens of a URL, each with the kind of place where it stands.
+
+    These are all labels of the host and its last two together, all folders
+    of the path, its ending, the names of all query fields, and the scheme.
+    """
+    steps = F.split("path", "/")
+    of = lambda place, values: F.transform(F.filter(values, lambda v: v != ""), lambda v: F.concat(F.lit(place + "="), v))
+    return F.array_distinct(F.concat(
+        of("label", F.split("host", r"\.")), of("domain", F.array(F.substring_index("host", ".", -2))),
+        of("folder", F.slice(steps, 1, F.size(steps) - 1)), of("ending", F.array(F.regexp_extract("path", r"(\.[A-Za-z0-9]++|/)$", 1))),
+        of("query", F.regexp_extract_all(F.regexp_extract(url, r"(?s)^[^?#]*+\?([^#]*+)", 1), F.lit(r"(?:^|&)([^=&]++)"), 1)),
+        of("scheme", F.array(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*+)://", 1))),
     ))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8, longest: int = 12) -> DataFrame:
     """Rules (``key``, ``tokens``, ``verdict``, ``confidence``, ``support``) from ``tokens`` and ``verdict``.
 
     A rule is left out if a shorter one with the same verdict is as sure.
-    There are at most 128 / support rules, as a URL has seven tokens.
+    ``key`` is its rarest token. Rules are made from the ``longest`` most
+    frequent tokens of each URL that reach ``support``, since n tokens that
+    many URLs share have 2^n combinations.
     """
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict="), "verdict"))).alias("items"))
+    # At most the mean number of tokens in a URL, divided by ``support``.
+    common = [r.token for r in (
+        labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
+        .join(F.broadcast(labelled.agg(F.count("*").alias("urls")))).filter(F.col("count") >= support * F.col("urls"))
+        .orderBy(F.desc("count"), "token").collect())]
+    by_frequency = lambda tokens: F.array_intersect(F.lit(common).cast("array<string>"), tokens)
+    items = labelled.select(F.concat(F.slice(by_frequency("tokens"), 1, longest), F.array(F.concat(F.lit("verdict="), "verdict"))).alias("items"))
     mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
     rules = written(
         mined.filter(F.col("consequent")[0].startswith("verdict=") & ~F.exists("antecedent", lambda t: t.startswith("verdict=")))
@@ -64,7 +76,7 @@ def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float =
         F.array_remove("tokens", F.col("dropped")).alias("shorter"), "tokens", "verdict", "confidence")
     known = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("before"))
     needless = general.join(known, ["shorter", "verdict"]).filter("before >= confidence").select("tokens", "verdict")
-    return rules.join(needless, ["tokens", "verdict"], "left_anti").withColumn("key", F.col("tokens")[0])
+    return rules.join(needless, ["tokens", "verdict"], "left_anti").withColumn("key", F.element_at(by_frequency("tokens"), -1))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, id_col: str = "page_id", url_col: str = "url",
@@ -85,12 +97,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     open_sets = judged.filter("listed is null").select("tokens").distinct()
     best = F.max_by(F.struct("verdict", F.concat_ws(" ", "rule_tokens").alias("mined_rule")),
                     F.struct("confidence", "support", F.concat_ws(" ", "rule_tokens")))
-    matched = (
+    matched = written(
         open_sets.select("tokens", F.explode("tokens").alias("key"))
         .join(mined.withColumnRenamed("tokens", "rule_tokens"), "key")
         .filter(F.size(F.array_except("rule_tokens", "tokens")) == 0)
-        .groupBy("tokens").agg(best.alias("best"))
-    )
+        .groupBy("tokens").agg(best.alias("best")), "urls")
     return judged.join(matched, "tokens", "left").select(
         id_col, "host", "path", "listed.rule",
         F.coalesce("listed.verdict", "best.verdict", F.lit(default)).alias("verdict"),

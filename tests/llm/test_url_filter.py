@@ -1,6 +1,9 @@
+from itertools import combinations
 from urllib.parse import urlsplit
 
-from riskweave.llm.url_filter import RULES, judge_urls
+import pytest
+
+from riskweave.llm.url_filter import RULES, judge_urls, mine_rules
 
 
 def plain_rule(host, path):
@@ -38,3 +41,42 @@ def test_nothing_to_learn_from(spark):
     kind = "page_id long, url string"
     assert judge_urls(spark.createDataFrame([], kind)).count() == 0
     assert [r.verdict for r in judge_urls(spark.createDataFrame([(1, "http://example.org/de/1")], kind)).collect()] == ["allow"]
+
+
+def test_every_part_of_a_url_can_decide(spark):
+    # A site's name in the middle of the host, a deep folder and a later query field, each with one verdict.
+    parts = [("m.{}.example.org/fr/{}", "pills"), ("a.example.org/fr/x/{1}/{0}/y", "ads"), ("a.example.org/fr/{1}?page=1&{0}=2", "track")]
+    rows = []
+    for i in range(300):
+        shape, bad = parts[i % 3]
+        name, host = (bad, "example.com") if i % 2 else (f"good{i % 5}", "example.org")
+        rows.append((i, "http://" + shape.format(name, i).replace("example.org/fr", host + ("/de" if i % 2 else "/fr"))))
+    unknown = [(1000 + i, "http://" + shape.format(bad, i).replace("example.org/fr", "test/es")) for i, (shape, bad) in enumerate(parts)]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows + unknown, "page_id long, url string")).collect()}
+    assert [(found[i].rule, found[i].verdict) for i, _ in unknown] == [(None, "block")] * 3
+    assert [bad in found[i].mined_rule for (i, _), (_, bad) in zip(unknown, parts, strict=True)] == [True] * 3
+
+
+def test_mined_rules_against_all_combinations(spark):
+    have = [i * 2654435761 >> 7 & 63 for i in range(300)]
+    rows = [([f"t{j}" for j in range(6) if bits >> j & 1], "block" if bits & 5 == 5 or bits & 10 == 10 or i % 9 == 0 else "allow")
+            for i, bits in enumerate(have)]
+    found = {(*r.tokens, r.verdict): (r.confidence, r.support) for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 0.8).collect()}
+    sure = {}
+    for size in range(1, 7):
+        for tokens in combinations([f"t{j}" for j in range(6)], size):
+            verdicts = [v for have, v in rows if set(tokens) <= set(have)]
+            for verdict in ("allow", "block"):
+                n = verdicts.count(verdict)
+                if n >= 0.05 * len(rows) and n >= 0.8 * len(verdicts):
+                    sure[*tokens, verdict] = n / len(verdicts), n / len(rows)
+    expected = {rule: value for rule, value in sure.items()
+                if not any(sure.get(tuple(t for t in rule if t != left), (0,))[0] >= value[0] for left in rule[:-1])}
+    assert found.keys() == expected.keys() and len(found) > 3
+    assert all(found[rule] == pytest.approx(expected[rule]) for rule in found)
+
+
+def test_long_shared_paths(spark):
+    path = "/".join(f"f{i}" for i in range(60))
+    rows = [(i, f"http://a.example.{'com/de' if i % 2 else 'org/fr'}/{path}/{i}") for i in range(100)] + [(200, f"http://test/{path}/1")]
+    assert len(judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()) == 101

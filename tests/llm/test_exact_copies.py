@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from riskweave.llm.exact_copies import find_copies
+from riskweave.llm.exact_copies import digests, find_copies, merge_runs
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -31,3 +31,19 @@ def test_against_grouping_in_memory(spark, keep):
 def test_accents_differ_and_empty_table(spark):
     assert sum(r.kept for r in find_copies(documents(spark, [(1, "É"), (2, "é")])).collect()) == 2
     assert find_copies(documents(spark, [])).count() == 0
+
+
+def test_runs_merge_over_several_rounds(spark):
+    # 300 runs take three rounds; one text is in all of them, and entries go on from one Arrow batch to the next.
+    texts = [(i, "hot" if i % 3 else f"text {i % 900}") for i in range(6000)]
+    rows = digests(documents(spark, texts).repartition(300))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = merge_runs(rows).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = defaultdict(list)
+    for i, text in texts:
+        expected[hashlib.sha256(text.encode()).digest()].append(i)
+    assert {bytes(r.digest): (r.keep_id, r.copies) for r in found} == {d: (max(ids), len(ids)) for d, ids in expected.items()}
+    assert len(found) == len(expected)

@@ -45,3 +45,31 @@ def test_nobody_shares_anything(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "uid long, device1 string")
     assert sorted(map(tuple, graph.rings(rows, "device1").collect())) == [(1, 1, 1), (2, 2, 1)]
     assert graph.rings(rows.limit(0), "device1").count() == 0
+
+
+@pytest.mark.parametrize("size", [40, 100_000])
+def test_links_of_busy_and_usual_users(spark, size):
+    pairs = [("a", "b"), ("b", "a"), ("a", "c"), ("c", "b")]
+    # User 0 has a third of all events; some values have one user, some all.
+    rows = [("train" if i % 5 else "test", 0 if i % 3 == 0 else i % 23, f"a{i % 7}" if i % 4 else None, f"b{i % 60}", None if i % 2 else f"c{i % 23}")
+            for i in range(600)]
+    events = spark.createDataFrame(rows, "split string, uid long, a string, b string, c string")
+    place = {"a": 2, "b": 3, "c": 4}
+    found = graph.written_links(events, pairs, size=size)
+    canon = graph.canonical_pairs(pairs)
+    users = defaultdict(set)
+    for r in rows:
+        for i, (x, y) in enumerate(canon):
+            if r[place[x]] and r[place[y]]:
+                users[r[0], i, r[place[x]], r[place[y]]].add(r[1])
+    assert Counter(map(tuple, found.combined().collect())) == Counter((*key, len(who)) for key, who in users.items())
+    alone = found.links.where("NOT shared").count()
+    assert found.links.count() == sum(map(len, users.values())) and (alone > 0 or size == 40)
+    values = {(r[0], r[1], c, r[place[c]]) for r in rows for c in place if r[place[c]]}
+    assert Counter(tuple(r)[:4] for r in found.values.collect()) == Counter(values)
+
+
+def test_partitions_grow_with_the_rows(spark):
+    events = spark.range(3000).selectExpr("'train' AS split", "id % 900 AS uid", "cast(id % 70 AS string) AS a", "cast(id AS string) AS b")
+    few, many = (graph._by_user(events, ["a", "b"], size).usual.rdd.glom().map(len).collect() for size in (3000, 50))
+    assert len(many) == 60 > len(few) and max(many) < 150

@@ -50,3 +50,11 @@ def test_behaviour_features(spark, small_dir, logs):
             assert sum(v for name, v in r.items() if name.startswith(f"{log}_cat_{column}_v")) == events.get(uid, 0)
     for uid, r in categories.items():
         assert all(rows[uid][name] == pytest.approx(v) for name, v in r.items() if name != "uid")
+
+
+def test_wide_rows_are_made_in_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(features, "WIDE_PLACES", 50)
+    long = spark.range(2000).selectExpr("id % 500 AS uid", "concat('f', id % 2) AS feature", "cast(id % 500 AS double) AS value").distinct()
+    wide = features._pivot(long, ["uid"], ["f0", "f1", "f2"])
+    assert wide.rdd.getNumPartitions() == 30
+    assert {tuple(r) for r in wide.collect()} == {(u, None if u % 2 else u, u if u % 2 else None, None) for u in range(500)}

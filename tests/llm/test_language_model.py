@@ -22,6 +22,15 @@ def test_probabilities_of_all_next_words_add_up_to_one():
     assert np.exp(found).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_outputs_that_a_word_needs_grow_slowly():
+    needed = {}
+    for distinct in (10_000, 100_000_000):
+        places = recurrent.tree(recurrent.frequent_words(distinct))
+        assert len(places.classes) > 64 * distinct**0.5
+        needed[distinct] = places.classes.max() + 1 + places.choices.max()
+    assert needed[100_000_000] < 2.5 * needed[10_000] < 250
+
+
 def test_score_does_not_depend_on_window_or_neighbours():
     rng, w = np.random.default_rng(3), some_model()
     texts = [rng.integers(0, recurrent.FREQUENT, n).astype(np.int32) for n in (1, 300, 2, 70, 70, 5)]

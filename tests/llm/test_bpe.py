@@ -1,4 +1,6 @@
+import base64
 import os
+from array import array
 from pathlib import Path
 
 import pytest
@@ -39,3 +41,16 @@ def test_tables_round_trip(spark, pair):
     assert sorted((r.doc_id or 0, bytes(r.decoded)) for r in rows) == sorted((i or 0, (t or "").encode()) for i, t in ODD_TEXTS)
     assert all(r.ids == pair[1].encode_ordinary(bytes(r.decoded).decode()) for r in rows)
     assert bpe.token_digests(documents(spark, []), RANKS).count() == 0
+
+
+def test_merging_leaves_nothing_waiting_for_the_next_piece():
+    # Made-up ranks: all bytes, then pairs that compete for their neighbours.
+    pairs = [b"ab", b"bc", b"ca", b"abc", b"aa", b"caa", b"abab"]
+    tokens = [bytes([i]) for i in range(256)] + pairs
+    encoder = bpe.Encoder(b"\n".join(base64.b64encode(token) + b" %d" % i for i, token in enumerate(tokens)), bpe.SPLIT_PATTERN)
+    for piece in (b"abcabca", b"aaaaa", b"cabababc", b"xyz", b"bcaab" * 30):
+        symbols = [piece[i : i + 1] for i in range(len(piece))]
+        while (at := min(((tokens.index(a + b), i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in tokens), default=None)):
+            symbols[at[1] : at[1] + 2] = [tokens[at[0]]]
+        assert encoder.merge(piece) == array("i", map(tokens.index, symbols)).tobytes()
+        assert not any(encoder.queue.lower)

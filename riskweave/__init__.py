@@ -2,6 +2,6 @@
 
 Operation and payment logs become per-user behavioural, categorical,
 geographic and shared-identifier graph features; boosted-tree models are
-trained and cross-validated with Spark MLlib, evaluated by detection at very
+trained and cross-validated on Spark, evaluated by detection at very
 low false-positive rates, and their scores blended.
 """

@@ -73,3 +73,27 @@ def test_partitions_grow_with_the_rows(spark):
     events = spark.range(3000).selectExpr("'train' AS split", "id % 900 AS uid", "cast(id % 70 AS string) AS a", "cast(id AS string) AS b")
     few, many = (graph._by_user(events, ["a", "b"], size).usual.rdd.glom().map(len).collect() for size in (3000, 50))
     assert len(many) == 60 > len(few) and max(many) < 150
+
+
+@pytest.mark.parametrize("size", [40, 100_000])
+def test_links_of_one_user_are_counted_not_listed(spark, size):
+    pairs = [("a", "b"), ("b", "a"), ("a", "c")]
+    rows = [("train", 0 if i % 3 == 0 else i % 23, f"a{i % 7}" if i % 4 else None, f"b{i % 90}", f"own{i}" if i % 2 else None) for i in range(600)]
+    events = spark.createDataFrame(rows, "split string, uid long, a string, b string, c string")
+    place = {"a": 2, "b": 3, "c": 4}
+    seen, users = defaultdict(set), defaultdict(set)
+    for r in rows:
+        for a, b in pairs:
+            if r[place[a]] and r[place[b]]:
+                seen[a, b, r[place[a]]].add(r[place[b]])
+                users[a, b, r[place[a]], r[place[b]]].add(r[1])
+    found = graph.counted_links(events, pairs, ["a", "b", "c"], size=size)
+    fans = {(r.attr, r.value): (r.fan_0, r.fan_1, r.fan_2) for r in graph.linked_values(found, ["a", "b"], pairs, ["a", "b", "c"]).collect()}
+    assert fans == {(c, v): tuple(len(seen[c, b, v]) for b in "abc") for c in "ab" for v in {r[place[c]] for r in rows} - {None}}
+    sums = Counter()
+    for (a, b, _, _), who in users.items():
+        if (a, b) != ("b", "a"):
+            sums.update({(uid, "bc".index(b)): len(who) for uid in who})
+    assert {(r.uid, r.pair): r.n for r in graph.pair_user_sums(found).collect()} == sums
+    # Each value of c has one user, so of the usual users none of its links is listed.
+    assert found.links.where("pair = 1" if size > 40 else "pair = 1 AND uid <> 0").isEmpty()
